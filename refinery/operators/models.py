@@ -84,9 +84,13 @@ def wine_preprocessor(features: Sequence[str], rows: int, components: int = 6) -
 def grade_classifier(*, num_trees: int = 187, max_depth: int = 30, seed: int = 42) -> RandomForestClassifier:
     """Random forest over the projected features, grades as class labels.
 
-    MLlib caps tree depth at 30.
+    MLlib caps tree depth at 30.  Deep trees grow many nodes per level, so
+    node ids are cached on the executors and each pass over the data is
+    allowed to split more nodes at once.
     """
     return RandomForestClassifier(
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
         featuresCol="pca",
         labelCol="_label",
         predictionCol="_prediction",
