@@ -14,4 +14,13 @@ Catalyst; only bounded results (vocabularies, quantiles, models, metrics)
 ever reach the Spark driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run on executors (message parsing, the
+# per-customer state update) are shipped by value, so jobs also run where
+# the package is not installed on the worker nodes.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,10 +13,8 @@ from __future__ import annotations
 
 import json
 import math
-import sys
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -61,10 +59,6 @@ REJECT_REASONS = ("empty", "malformed", "not_object", "missing_field", "bad_fiel
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
-# Ship this module's helpers to Python workers by value, so the UDFs run
-# on executors where the package itself is not installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def grade_name(code: Column) -> Column:
     """Name of a grade code; null for codes without a name."""
