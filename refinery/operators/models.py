@@ -85,12 +85,11 @@ def grade_classifier(*, num_trees: int = 187, max_depth: int = 30, seed: int = 4
     """Random forest over the projected features, grades as class labels.
 
     MLlib caps tree depth at 30.  Deep trees grow many nodes per level, so
-    node ids are cached on the executors and each pass over the data is
-    allowed to split more nodes at once.
+    node ids are cached on the executors instead of being recomputed by
+    walking every tree on each pass.
     """
     return RandomForestClassifier(
         cacheNodeIds=True,
-        maxMemoryInMB=1024,
         featuresCol="pca",
         labelCol="_label",
         predictionCol="_prediction",
