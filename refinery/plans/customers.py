@@ -190,6 +190,22 @@ def gold_clustered_rewrite(spark: SparkSession, tables: str, workdir: str | None
     return read_layer(spark, layers.gold_clustered, layers.fmt)
 
 
+def gold_file_ranges(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """Per file of the clustered gold table: its city range and row counts.
+
+    Shows what readers filtering on city can skip: ranges of different files
+    never overlap, and null cities sit in files of their own.
+    """
+    layers = refine_all(spark, tables, workdir)
+    gold = read_layer(spark, layers.gold_clustered, layers.fmt)
+    return gold.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(
+        F.min("city").alias("min_city"),
+        F.max("city").alias("max_city"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("city").isNull()).alias("null_city_rows"),
+    )
+
+
 def landing_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, nulls and distinct values of every landing column."""
     return column_profile(read_landing(spark, tables))
