@@ -2,8 +2,8 @@
 
 Training splits the labelled samples 80/20, fits standardization, a
 six-component projection and a random forest on the training side, scores
-the held-out side and saves the model whole and as two halves (the
-preprocessor and the classifier) so that streams can apply them.  The
+the held-out side and saves the model as two halves (the preprocessor and
+the classifier) so that streams can apply them separately or chained.  The
 message jobs publish samples as JSON, and decode, quarantine and audit the
 raw and graded topics.
 """
@@ -46,7 +46,7 @@ TEST_FRACTION = 0.2
 COMPONENTS = 6
 PUBLISH_SHARDS = 2
 PREPROCESSOR_STAGES = 4
-ROWS_PER_TRAINING_PARTITION = 1_000
+ROWS_PER_TRAINING_PARTITION = 2_000
 MAX_TRAINING_PARTITIONS = 4_096
 
 
@@ -156,7 +156,6 @@ def wine_pca_variance(spark: SparkSession, tables: str) -> DataFrame:
 @dataclass(frozen=True)
 class TrainedClassifier:
     model: PipelineModel
-    whole_path: str
     preprocessor_path: str
     classifier_path: str
     holdout: DataFrame
@@ -186,12 +185,16 @@ def train_grade_model(
         preprocessor.transform(training)
     )
     model = PipelineModel([*preprocessor.stages, forest])
-    whole = save_model(model, join(root, "models", "whole"))
     pre = save_model(PipelineModel(model.stages[:PREPROCESSOR_STAGES]), join(root, "models", "preprocessor"))
     clf = save_model(PipelineModel(model.stages[PREPROCESSOR_STAGES:]), join(root, "models", "classifier"))
     held_out = labelled.where(F.col("_side") == "test")
     holdout = score(model, held_out).select("sample_id", "quality", "prediction")
-    return TrainedClassifier(model, whole, pre, clf, holdout)
+    return TrainedClassifier(model, pre, clf, holdout)
+
+
+def load_halves(preprocessor_path: str, classifier_path: str) -> PipelineModel:
+    """The saved preprocessor and classifier chained into one model."""
+    return PipelineModel([*load_model(preprocessor_path).stages, *load_model(classifier_path).stages])
 
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:

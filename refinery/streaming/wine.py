@@ -24,6 +24,7 @@ from refinery.plans.wine import (
     RAW_TOPIC,
     RESULT_TOPIC,
     graded_topic,
+    load_halves,
     raw_topic,
     read_samples,
     train_grade_model,
@@ -142,7 +143,7 @@ def run_scoring(spark: SparkSession, source: Topic, classifier, ws: Workspace) -
 
 
 def run_direct_scoring(spark: SparkSession, source: Topic, model, ws: Workspace) -> Topic:
-    """Raw topic -> valid messages -> whole model -> ``wine_quality`` topic."""
+    """Raw topic -> valid messages -> chained model -> ``wine_quality`` topic."""
     decoded = msg.decode_raw(stream_topic(spark, source))
     scored = model.transform(decoded).withColumn("quality", F.col("_prediction").cast("int"))
     out = ws.topic(RESULT_TOPIC)
@@ -215,7 +216,8 @@ def stream_score(spark: SparkSession, tables: str, workdir: str | None = None) -
     """Valid raw messages with their predicted grade, via the ``wine_quality`` topic."""
     ws = Workspace(workdir or new_workspace(spark, "stream_score"))
     trained = _train(spark, tables, ws)
-    topic = run_direct_scoring(spark, raw_topic(tables), load_model(trained.whole_path), ws)
+    model = load_halves(trained.preprocessor_path, trained.classifier_path)
+    topic = run_direct_scoring(spark, raw_topic(tables), model, ws)
     return decode_results(read_topic(spark, topic))
 
 

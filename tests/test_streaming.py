@@ -109,7 +109,8 @@ def test_topic_read_resumes_without_repeats(spark, small_tables, workdir):
 
 def test_stream_score_equals_batch_prediction(spark, small_tables, workdir):
     streamed = wine_streams.stream_score(spark, small_tables, workdir)
-    model = wine.load_model(os.path.join(workdir, "training", "models", "whole"))
+    models = os.path.join(workdir, "training", "models")
+    model = wine.load_halves(os.path.join(models, "preprocessor"), os.path.join(models, "classifier"))
     decoded = wine.decode_raw_messages(spark, small_tables)
     batch = wine.score(model, decoded).select("partition", "offset", F.col("prediction").alias("quality"))
     got = streamed.select("partition", "offset", "quality").collect()
