@@ -241,3 +241,33 @@ def test_path_containment():
     assert contains("file:/a/b", "/a/b")
     assert not contains("/a/b", "/a/bc")
     assert not contains("hdfs://n1/a", "hdfs://n2/a/b")
+
+
+def test_daily_upserts_resume_and_rerun(spark, workdir):
+    from refinery.plans import customers
+
+    t = dt.datetime
+    rows = [
+        (1, 30, 10.0, "NY", t(2025, 1, 1), "Books", 4, t(2026, 1, 1, 9)),
+        (1, 31, -5.0, "LA", t(2025, 6, 1), None, None, t(2026, 1, 2, 9)),
+        (1, 29, 7.0, "NY", t(2024, 1, 1), "Home", 2, t(2026, 1, 3, 9)),
+        (2, 40, 20.0, "LA", None, "Home", 5, t(2026, 1, 1, 10)),
+        (2, 41, 21.0, "LA", t(2020, 1, 1), "Home", 5, t(2026, 1, 3, 10)),
+        (None, 50, 1.0, None, t(2023, 1, 1), "Toys", 1, t(2026, 1, 2, 11)),
+    ]
+    landing = spark.createDataFrame(rows, customers.LANDING_SCHEMA)
+    root = os.path.join(workdir, "upserts")
+    first_two = landing.where(F.col("ingested_at") < F.lit("2026-01-03").cast("timestamp_ntz"))
+    customers.apply_daily_upserts(spark, first_two, root)
+    state = customers.apply_daily_upserts(spark, landing, root)
+    again = customers.apply_daily_upserts(spark, landing, root)
+    assert again == state
+    log = spark.read.parquet(os.path.join(root, "applied_batches")).collect()
+    assert sorted(r["batch_date"].isoformat() for r in log) == ["2026-01-01", "2026-01-02", "2026-01-03"]
+    silver = {r["user_id"]: r for r in customers.silver_from_state(spark, state).collect()}
+    assert silver[1]["city"] == "LA" and silver[1]["income"] == 0.0
+    assert silver[1]["product_category"] == "Unknown" and silver[1]["satisfaction_score"] == 3
+    assert silver[2]["age"] == 41
+    assert silver[None]["product_category"] == "Toys"
+    batch = {r["user_id"]: tuple(r) for r in customers.refine_silver(landing).collect()}
+    assert {k: tuple(v) for k, v in silver.items()} == batch
