@@ -330,14 +330,14 @@ def apply_daily_upserts(spark: SparkSession, landing: DataFrame, root: str) -> s
         batch = landing.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
         incoming = clean_versions(batch)
         if state_path is not None:
-            incoming = read_parquet(spark, state_path).unionByName(incoming)
+            incoming = read_parquet(spark, state_path, incoming.schema).unionByName(incoming)
         merged = latest_version(incoming, "user_id", VERSION_ORDER)
         target = join(root, "state", day.isoformat())
         overwrite_layer(merged, target, sources=[state_path] if state_path else [])
-        record = spark.createDataFrame(
-            [(day, target)], "batch_date date, state_path string"
-        ).withColumn("applied_at", F.localtimestamp())
-        record.coalesce(1).write.mode("append").parquet(log_path)
+        record = spark.range(1).select(
+            F.lit(day).alias("batch_date"), F.lit(target).alias("state_path"), F.localtimestamp().alias("applied_at")
+        )
+        record.write.mode("append").parquet(log_path)
         state_path = target
     if state_path is None:
         raise ValueError("no landing rows to apply")
