@@ -10,6 +10,8 @@ restarts without losing or repeating input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql.streaming import DataStreamWriter
 
 # Seconds to wait for a drained query before giving up.
@@ -17,8 +19,12 @@ DEFAULT_TIMEOUT = 1800
 
 
 def drain(writer: DataStreamWriter, name: str, timeout: int = DEFAULT_TIMEOUT) -> None:
-    """Start ``writer`` over the available input and wait until it stops."""
-    query = writer.queryName(name).trigger(availableNow=True).start()
+    """Start ``writer`` over the available input and wait until it stops.
+
+    Query names carry a random suffix so that jobs can run side by side in
+    one session.
+    """
+    query = writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}").trigger(availableNow=True).start()
     try:
         finished = query.awaitTermination(timeout)
     finally:
