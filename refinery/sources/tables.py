@@ -45,6 +45,30 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
+def read_text_lines(spark: SparkSession, folder: str, file_glob: str = "*.txt") -> DataFrame:
+    """Text files under ``folder`` as ``(log_file, line_no, line)`` rows.
+
+    ``log_file`` is the path relative to ``folder`` and ``line_no`` counts
+    from 1; a final newline does not add an empty line.  Each file is read
+    whole into one row and then exploded, so line numbers need no global
+    ordering; the work spreads over files, not within one file.
+    """
+    base = F.regexp_replace(F.lit(folder.rstrip("/") + "/"), r"^file:", "")
+    texts = (
+        spark.read.option("recursiveFileLookup", True)
+        .option("pathGlobFilter", file_glob)
+        .text(folder, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    )
+    relative = F.regexp_replace(F.col("path"), r"^file:", "")
+    relative = F.when(F.startswith(relative, base), F.substring(relative, F.length(base) + 1, 1 << 30)).otherwise(
+        F.col("path")
+    )
+    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    lines = texts.select(relative.alias("log_file"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
+    return lines.select("log_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+
+
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a layer's current contents."""
     return spark.read.format(fmt).load(path)

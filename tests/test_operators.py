@@ -271,3 +271,44 @@ def test_daily_upserts_resume_and_rerun(spark, workdir):
     assert silver[None]["product_category"] == "Toys"
     batch = {r["user_id"]: tuple(r) for r in customers.refine_silver(landing).collect()}
     assert {k: tuple(v) for k, v in silver.items()} == batch
+
+
+def test_read_text_lines_numbers_lines_per_file(spark, workdir):
+    from refinery.operators import runlogs
+    from refinery.sources.tables import read_text_lines
+
+    folder = os.path.join(workdir, "logs")
+    os.makedirs(os.path.join(folder, "c1"))
+    block = [
+        "Initial RAM usage: 40.0%",
+        "[Timer] Data load: 10.000 sec",
+        "[Timer] Encoding: 2.000 sec",
+        "[Timer] Scaling: 20.000 sec",
+        "[Timer] Total execution time: 33.00 sec",
+        "Final RAM usage: 52.5%",
+    ]
+    with open(os.path.join(folder, "c1", "one_node.txt"), "w", newline="") as f:
+        f.write("\r\n".join(block) + "\r\n")
+    with open(os.path.join(folder, "c1", "three_node.txt"), "w") as f:
+        f.write("\n".join(block + block[:2]))
+    lines = read_text_lines(spark, folder)
+    counts = {r["log_file"]: r["n"] for r in lines.groupBy("log_file").agg(F.count("*").alias("n")).collect()}
+    assert counts == {"c1/one_node.txt": 6, "c1/three_node.txt": 8}
+    runs = runlogs.parse_runs(lines).collect()
+    assert sorted((r["config"], r["run"]) for r in runs) == [("one_node", 0), ("three_node", 0)]
+
+
+def test_generated_customers_are_partition_independent(spark):
+    from refinery.sources.synthetic import CATEGORIES, CITIES, generate_customers
+
+    one = generate_customers(spark, 5000, num_partitions=1).collect()
+    many = generate_customers(spark, 5000, num_partitions=7).collect()
+    assert sorted(one) == sorted(many)
+    assert {r["city"] for r in one} == set(CITIES)
+    assert {r["product_category"] for r in one} == set(CATEGORIES)
+    assert min(r["age"] for r in one) == 18 and max(r["age"] for r in one) == 64
+    assert {r["satisfaction_score"] for r in one} == {1, 2, 3, 4, 5}
+    incomes = np.array([r["income"] for r in one])
+    assert abs(incomes.mean() - 50000) < 1000 and abs(incomes.std() - 15000) < 1000
+    by_id = sorted(one, key=lambda r: r["user_id"])
+    assert by_id[1]["last_purchase"] - by_id[0]["last_purchase"] == dt.timedelta(hours=1)
