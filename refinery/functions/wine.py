@@ -1,6 +1,6 @@
 """Column helpers for wine measurements, grades and their JSON messages.
 
-Message values are UTF-8 JSON produced by other systems.  Judging them the
+Message values are UTF-8 JSON produced by other systems.  Checking them the
 way a Python JSON consumer does (exactly one value, where the bare words
 NaN, Infinity and -Infinity are numbers) needs a strict parser, which
 Spark's built-in JSON functions are not: they accept trailing text and
@@ -86,7 +86,7 @@ def _decode(raw):
         return "malformed", None
 
 
-def judge_raw_message(raw) -> tuple:
+def assess_raw_message(raw) -> tuple:
     """Reason (or None) and the eleven measurements of one raw message."""
     status, obj = _decode(raw)
     empty = (None,) * len(MEASUREMENTS)
@@ -102,15 +102,15 @@ def judge_raw_message(raw) -> tuple:
     return (None, *values)
 
 
-RAW_VERDICT = StructType(
+RAW_ASSESSMENT = StructType(
     [StructField("reason", StringType())] + [StructField(c, DoubleType()) for c in MEASUREMENT_COLUMNS]
 )
 
 
-@F.pandas_udf(RAW_VERDICT)
-def raw_message_verdict(values: pd.Series) -> pd.DataFrame:
-    """Vectorized :func:`judge_raw_message` over a batch of message values."""
-    rows = [judge_raw_message(v) for v in values]
+@F.pandas_udf(RAW_ASSESSMENT)
+def raw_message_assessment(values: pd.Series) -> pd.DataFrame:
+    """Vectorized :func:`assess_raw_message` over a batch of message values."""
+    rows = [assess_raw_message(v) for v in values]
     return pd.DataFrame(rows, columns=["reason", *MEASUREMENT_COLUMNS])
 
 
@@ -133,7 +133,7 @@ def _raw_number(v) -> float | None:
         return math.copysign(math.inf, v)
 
 
-def judge_graded_message(raw) -> tuple:
+def assess_graded_message(raw) -> tuple:
     """Decoded flags, grade code and raw measurements of one graded message."""
     status, obj = _decode(raw)
     empty = (None,) * len(MEASUREMENTS)
@@ -148,7 +148,7 @@ def judge_graded_message(raw) -> tuple:
     return (True, has_raw, True, code, *values)
 
 
-GRADED_VERDICT = StructType(
+GRADED_ASSESSMENT = StructType(
     [
         StructField("is_object", BooleanType()),
         StructField("has_raw", BooleanType()),
@@ -159,10 +159,10 @@ GRADED_VERDICT = StructType(
 )
 
 
-@F.pandas_udf(GRADED_VERDICT)
-def graded_message_verdict(values: pd.Series) -> pd.DataFrame:
-    """Vectorized :func:`judge_graded_message` over a batch of message values."""
-    rows = [judge_graded_message(v) for v in values]
+@F.pandas_udf(GRADED_ASSESSMENT)
+def graded_message_assessment(values: pd.Series) -> pd.DataFrame:
+    """Vectorized :func:`assess_graded_message` over a batch of message values."""
+    rows = [assess_graded_message(v) for v in values]
     out = pd.DataFrame(rows, columns=["is_object", "has_raw", "raw_is_object", "grade_code", *MEASUREMENT_COLUMNS])
     out["grade_code"] = out["grade_code"].astype("Int32")
     return out

@@ -9,28 +9,28 @@ from refinery.functions.wine import (
     GOOD_GRADE,
     GRADE_NAMES,
     MEASUREMENT_COLUMNS,
-    graded_message_verdict,
+    graded_message_assessment,
     grade_name,
-    raw_message_verdict,
+    raw_message_assessment,
 )
 
 IDENTITY = ("topic", "partition", "offset")
 
 
-def judge_raw(messages: DataFrame) -> DataFrame:
+def assess_raw(messages: DataFrame) -> DataFrame:
     """Identity, rejection reason (null when valid) and decoded measurements."""
-    verdict = raw_message_verdict(F.col("value")).alias("v")
-    return messages.select(*IDENTITY, verdict).select(*IDENTITY, "v.*")
+    assessment = raw_message_assessment(F.col("value")).alias("v")
+    return messages.select(*IDENTITY, assessment).select(*IDENTITY, "v.*")
 
 
 def decode_raw(messages: DataFrame) -> DataFrame:
     """Valid raw messages as typed rows: identity and eleven measurements."""
-    return judge_raw(messages).where(F.col("reason").isNull()).select(*IDENTITY, *MEASUREMENT_COLUMNS)
+    return assess_raw(messages).where(F.col("reason").isNull()).select(*IDENTITY, *MEASUREMENT_COLUMNS)
 
 
 def reject_raw(messages: DataFrame) -> DataFrame:
     """Invalid raw messages with the first reason that applies."""
-    return judge_raw(messages).where(F.col("reason").isNotNull()).select(*IDENTITY, "reason")
+    return assess_raw(messages).where(F.col("reason").isNotNull()).select(*IDENTITY, "reason")
 
 
 def repeated_deliveries(messages: DataFrame) -> DataFrame:
@@ -53,27 +53,27 @@ def repeated_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
-def judge_graded(messages: DataFrame) -> DataFrame:
+def assess_graded(messages: DataFrame) -> DataFrame:
     """Identity plus parsed grade code, flags and raw measurements."""
-    verdict = graded_message_verdict(F.col("value")).alias("g")
-    return messages.select(*IDENTITY, verdict).select(*IDENTITY, "g.*")
+    assessment = graded_message_assessment(F.col("value")).alias("g")
+    return messages.select(*IDENTITY, assessment).select(*IDENTITY, "g.*")
 
 
 def graded_labels(messages: DataFrame) -> DataFrame:
     """Every message's grade code and grade name (null when it has none)."""
-    judged = judge_graded(messages)
-    return judged.select(*IDENTITY, "grade_code", grade_name(F.col("grade_code")).alias("grade"))
+    assessed = assess_graded(messages)
+    return assessed.select(*IDENTITY, "grade_code", grade_name(F.col("grade_code")).alias("grade"))
 
 
-def counted_grades(judged: DataFrame) -> DataFrame:
+def counted_grades(assessed: DataFrame) -> DataFrame:
     """Messages that count: an object with ``raw`` and a named grade."""
     known = F.col("grade_code").between(min(GRADE_NAMES), max(GRADE_NAMES))
-    return judged.where(F.col("is_object") & F.col("has_raw") & known).withColumn(
+    return assessed.where(F.col("is_object") & F.col("has_raw") & known).withColumn(
         "grade", grade_name(F.col("grade_code"))
     )
 
 
-def good_feed(judged: DataFrame) -> DataFrame:
+def good_feed(assessed: DataFrame) -> DataFrame:
     """Counted messages graded good or better whose ``raw`` is an object."""
-    good = counted_grades(judged).where((F.col("grade_code") >= GOOD_GRADE) & F.col("raw_is_object"))
+    good = counted_grades(assessed).where((F.col("grade_code") >= GOOD_GRADE) & F.col("raw_is_object"))
     return good.select(*IDENTITY, *MEASUREMENT_COLUMNS, F.col("grade").alias("quality"))

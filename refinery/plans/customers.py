@@ -462,7 +462,7 @@ def customer_income_end_to_end(
     return read_parquet(spark, run.runs_path).where(F.col("run_id") == run.run_id)
 
 
-# -- reference SQL (DuckDB dialect) over the raw ``customer_landing`` table ----
+# -- equivalent SQL (DuckDB dialect) over the raw ``customer_landing`` table ----
 
 _SILVER_CTE = """
 ranked AS (

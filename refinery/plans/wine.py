@@ -270,7 +270,7 @@ def graded_message_labels(spark: SparkSession, tables: str) -> DataFrame:
     return msg.graded_labels(read_topic(spark, graded_topic(tables)))
 
 
-# -- reference SQL (DuckDB dialect) -------------------------------------------
+# -- equivalent SQL (DuckDB dialect) -------------------------------------------
 
 WINE_HEAD_ROWS_SQL = "SELECT * FROM wine_samples ORDER BY sample_id LIMIT 5"
 

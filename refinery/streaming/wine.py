@@ -153,7 +153,7 @@ def run_direct_scoring(spark: SparkSession, source: Topic, model, ws: Workspace)
 
 def run_grade_counts(spark: SparkSession, source: Topic, ws: Workspace) -> str:
     """Results topic -> running count per grade name, republished after each batch."""
-    counted = msg.counted_grades(msg.judge_graded(stream_topic(spark, source)))
+    counted = msg.counted_grades(msg.assess_graded(stream_topic(spark, source)))
     counts = counted.groupBy("grade").agg(F.count(F.lit(1)).alias("messages"))
     path = ws.table("grade_counts")
 
@@ -170,7 +170,7 @@ def run_grade_counts(spark: SparkSession, source: Topic, ws: Workspace) -> str:
 
 def run_good_feed(spark: SparkSession, source: Topic, ws: Workspace) -> str:
     """Results topic -> wines graded good or better -> appended feed table."""
-    feed = msg.good_feed(msg.judge_graded(stream_topic(spark, source)))
+    feed = msg.good_feed(msg.assess_graded(stream_topic(spark, source)))
     path = ws.table("good_feed")
     writer = (
         feed.writeStream.format("parquet")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from refinery.functions.wine import MEASUREMENTS, judge_graded_message, judge_raw_message
+from refinery.functions.wine import MEASUREMENTS, assess_graded_message, assess_raw_message
 from refinery.operators import messages, runlogs
 from refinery.plans import wine
 from refinery.sources.topics import ENVELOPE_SCHEMA
@@ -50,8 +50,8 @@ def test_raw_message_reasons(spark):
         "bad_field", "bad_field", "bad_field", "bad_field", None, None, "malformed",
     ]
     df = _frame(spark, values)
-    judged = {r["offset"]: r for r in messages.judge_raw(df).collect()}
-    assert [judged[i]["reason"] for i in range(len(values))] == expected
+    assessed = {r["offset"]: r for r in messages.assess_raw(df).collect()}
+    assert [assessed[i]["reason"] for i in range(len(values))] == expected
     decoded = messages.decode_raw(df).collect()
     assert len(decoded) == 2
     assert {r["alcohol"] for r in decoded} == {11.0, 25.0}
@@ -59,9 +59,9 @@ def test_raw_message_reasons(spark):
 
 
 def test_shape_checks_come_before_field_checks():
-    assert judge_raw_message(b"{}")[0] == "missing_field"
-    assert judge_raw_message(b"[1]")[0] == "not_object"
-    assert judge_raw_message(None)[0] == "empty"
+    assert assess_raw_message(b"{}")[0] == "missing_field"
+    assert assess_raw_message(b"[1]")[0] == "not_object"
+    assert assess_raw_message(None)[0] == "empty"
 
 
 def test_graded_labels_and_counts(spark):
@@ -86,17 +86,17 @@ def test_graded_labels_and_counts(spark):
     assert labels[5] == (None, None)
     assert labels[8] == (None, None)
     assert labels[9] == (None, None)
-    judged = messages.judge_graded(df)
-    counts = {r["grade"]: r["n"] for r in messages.counted_grades(judged).groupBy("grade").agg(F.count("*").alias("n")).collect()}
+    assessed = messages.assess_graded(df)
+    counts = {r["grade"]: r["n"] for r in messages.counted_grades(assessed).groupBy("grade").agg(F.count("*").alias("n")).collect()}
     assert counts == {"average": 1, "good": 2, "outstanding": 1, "excellent": 1}
-    feed = messages.good_feed(judged).collect()
+    feed = messages.good_feed(assessed).collect()
     assert sorted(r["quality"] for r in feed) == ["good", "good", "outstanding"]
     assert all(r["alcohol"] == 11.0 for r in feed)
 
 
 def test_graded_helper_reads_raw_members_by_exact_name():
     value = json.dumps({"quality": 7, "raw": {"pH": 3.2, "PH": 9.9, "alcohol": "x"}}).encode()
-    is_object, has_raw, raw_is_object, code, *values = judge_graded_message(value)
+    is_object, has_raw, raw_is_object, code, *values = assess_graded_message(value)
     assert (is_object, has_raw, raw_is_object, code) == (True, True, True, 7)
     named = dict(zip([c for c, _ in MEASUREMENTS], values))
     assert named["ph"] == 3.2 and named["alcohol"] is None

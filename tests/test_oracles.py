@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the rows DuckDB computes from the same tables."""
+"""Each job with equivalent SQL returns the rows DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, job, sql):
+def test_matches_equivalent_sql(spark, tables, job, sql):
     got = job(spark, tables).collect()
     assert_same_rows(got, oracle(tables, sql))
 
@@ -58,7 +58,7 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_tables, job, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd_tables, job, sql):
     got = job(spark, odd_tables).collect()
     assert_same_rows(got, oracle(odd_tables, sql))
 

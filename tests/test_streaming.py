@@ -80,7 +80,7 @@ def test_grade_counts_stream_survives_restart(spark, small_tables, workdir):
     for p in paths:
         os.link(p, os.path.join(folder, os.path.basename(p)))
         out = wine_streams.run_grade_counts(spark, topic, ws)
-    batch = messages.counted_grades(messages.judge_graded(spark.read.parquet(source)))
+    batch = messages.counted_grades(messages.assess_graded(spark.read.parquet(source)))
     expected = batch.groupBy("grade").agg(F.count(F.lit(1)).alias("messages")).collect()
     assert_same_rows(spark.read.parquet(out).collect(), expected)
 
