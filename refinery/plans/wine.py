@@ -175,11 +175,12 @@ def train_grade_model(
     side = train_test_sides(labelled, "sample_id", TEST_FRACTION, seed)
     labelled = labelled.withColumn("_side", side).withColumn("_label", F.col("quality").cast("double"))
     training = labelled.where(F.col("_side") == "train")
-    # The forest's bootstrap samples are drawn per input partition, so the
-    # training rows are hash-partitioned by id into a count that depends
-    # only on the data: the fit is repeatable and uses the cluster's cores.
+    # The forest's bootstrap weights are drawn row by row per input
+    # partition, so the training rows are hash-partitioned by id into a
+    # count that depends only on the data and sorted by id within each
+    # partition: the fit is repeatable and still uses the cluster's cores.
     parts = min(MAX_TRAINING_PARTITIONS, max(1, -(-training.count() // ROWS_PER_TRAINING_PARTITION)))
-    training = training.repartition(parts, "sample_id")
+    training = training.repartition(parts, "sample_id").sortWithinPartitions("sample_id")
     preprocessor = fit_preprocessor(training)
     forest = grade_classifier(num_trees=num_trees, max_depth=max_depth, seed=seed).fit(
         preprocessor.transform(training)
