@@ -7,6 +7,7 @@ persistence so that another job (or a stream) can reload it.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -81,14 +82,19 @@ def wine_preprocessor(features: Sequence[str], rows: int, components: int = 6) -
     ]
 
 
-def grade_classifier(*, num_trees: int = 187, max_depth: int = 30, seed: int = 42) -> RandomForestClassifier:
+def grade_classifier(
+    *, num_trees: int = 187, max_depth: int = 30, seed: int = 42, num_features: int = 6
+) -> RandomForestClassifier:
     """Random forest over the projected features, grades as class labels.
 
+    Each split considers the integer square root of the feature count as
+    candidates (2 of 6), the usual default for classification forests.
     MLlib caps tree depth at 30.  Deep trees grow many nodes per level, so
     node ids are cached on the executors instead of being recomputed by
     walking every tree on each pass.
     """
     return RandomForestClassifier(
+        featureSubsetStrategy=str(max(1, math.isqrt(num_features))),
         cacheNodeIds=True,
         featuresCol="pca",
         labelCol="_label",

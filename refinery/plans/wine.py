@@ -182,7 +182,7 @@ def train_grade_model(
     parts = min(MAX_TRAINING_PARTITIONS, max(1, -(-training.count() // ROWS_PER_TRAINING_PARTITION)))
     training = training.repartition(parts, "sample_id").sortWithinPartitions("sample_id")
     preprocessor = fit_preprocessor(training)
-    forest = grade_classifier(num_trees=num_trees, max_depth=max_depth, seed=seed).fit(
+    forest = grade_classifier(num_trees=num_trees, max_depth=max_depth, seed=seed, num_features=COMPONENTS).fit(
         preprocessor.transform(training)
     )
     model = PipelineModel([*preprocessor.stages, forest])
