@@ -25,6 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def category_indexer(categorical: Sequence[str]) -> StringIndexer:
+    """Number each categorical column's values by descending frequency."""
+    return StringIndexer(
+        inputCols=list(categorical), outputCols=[f"{c}_idx" for c in categorical], stringOrderType="frequencyDesc"
+    )
+
+
 def income_regressor(
     categorical: Sequence[str],
     numeric: Sequence[str],
@@ -35,7 +42,7 @@ def income_regressor(
     seed: int = 42,
     max_bins: int = 32,
 ) -> Pipeline:
-    """Index categorical columns, assemble features, fit a random forest.
+    """Assemble indexed and numeric features and fit a random forest.
 
     Indexed columns carry nominal metadata, so the forest splits them as
     categories; ``max_bins`` must be at least the largest vocabulary.
@@ -43,7 +50,6 @@ def income_regressor(
     indexed = [f"{c}_idx" for c in categorical]
     return Pipeline(
         stages=[
-            StringIndexer(inputCols=list(categorical), outputCols=indexed, stringOrderType="frequencyDesc"),
             VectorAssembler(inputCols=[*indexed, *numeric], outputCol="features"),
             RandomForestRegressor(
                 featuresCol="features",

@@ -39,7 +39,13 @@ from refinery.operators.profiling import (
     versions_per_key,
 )
 from refinery.operators.metrics import regression_metrics
-from refinery.operators.models import income_regressor, load_model, required_bins, save_model
+from refinery.operators.models import (
+    category_indexer,
+    income_regressor,
+    load_model,
+    required_bins,
+    save_model,
+)
 from refinery.operators.summaries import frequency_index, segment_summary
 from refinery.sources.tables import (
     append_layer,
@@ -369,8 +375,18 @@ def regressor_training_rows(gold: DataFrame) -> DataFrame:
     return gold.where(F.col("city").isNotNull() & F.col(REGRESSOR_LABEL).isNotNull())
 
 
-def fit_income_model(training: DataFrame, *, num_trees: int = 50, max_depth: int = 5, seed: int = 42):
-    bins = required_bins(training, REGRESSOR_CATEGORICAL)
+def fit_income_model(gold: DataFrame, *, num_trees: int = 50, max_depth: int = 5, seed: int = 42):
+    """Index cities and categories over gold, then fit the forest on the training rows.
+
+    The vocabularies come from every gold row with a city, so they are the
+    ones ``segment_string_index`` reports; the forest sees only rows with a
+    mean income.  Both are saved together as one pipeline model.
+    """
+    from pyspark.ml import PipelineModel
+
+    segments = gold.where(F.col("city").isNotNull())
+    indexer = category_indexer(REGRESSOR_CATEGORICAL).fit(segments)
+    bins = required_bins(segments, REGRESSOR_CATEGORICAL)
     pipeline = income_regressor(
         REGRESSOR_CATEGORICAL,
         REGRESSOR_NUMERIC,
@@ -380,7 +396,8 @@ def fit_income_model(training: DataFrame, *, num_trees: int = 50, max_depth: int
         seed=seed,
         max_bins=bins,
     )
-    return pipeline.fit(training)
+    fitted = pipeline.fit(indexer.transform(regressor_training_rows(gold)))
+    return PipelineModel([indexer, *fitted.stages])
 
 
 @dataclass(frozen=True)
@@ -409,7 +426,7 @@ def train_and_record(
 
     run_id = uuid.uuid4().hex
     training = regressor_training_rows(gold)
-    model = fit_income_model(training, num_trees=num_trees, max_depth=max_depth, seed=seed)
+    model = fit_income_model(gold, num_trees=num_trees, max_depth=max_depth, seed=seed)
     model_path = save_model(model, join(root, "models", run_id))
     predictions = model.transform(training).select(*SCORED_COLUMNS)
     runs_path = runs_path or join(root, "runs")

@@ -82,3 +82,16 @@ def test_regressor_properties(spark, tables, workdir):
     assert len({r["run_id"] for r in runs}) == 2
     for r in runs:
         assert r["rmse"] >= 0 and r["r2"] <= 1 and r["num_trees"] == 50 and r["max_depth"] == 5
+
+
+def test_string_index_matches_the_regressor_vocabulary(spark, tables, workdir):
+    from refinery.operators.summaries import frequency_index
+
+    layers = customers.refine_all(spark, tables, workdir)
+    gold = customers.read_layer(spark, layers.gold_clustered)
+    model = customers.fit_income_model(gold, num_trees=5)
+    labels = model.stages[0].labelsArray
+    index = frequency_index(gold.where(F.col("city").isNotNull()), ["city", "category"]).collect()
+    for column, vocabulary in zip(["city", "category"], labels):
+        ours = sorted((r["idx"], r["value"]) for r in index if r["column_name"] == column)
+        assert [v for _, v in ours] == list(vocabulary)
