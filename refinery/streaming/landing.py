@@ -115,18 +115,33 @@ def _rank(row: tuple) -> tuple:
     return tuple((0, 0) if v is None else (1, v) for v in (lp, ia, age, income, city, category, score))
 
 
+_ORDER = ("lp", "ia", "age", "income", "city", "product_category", "satisfaction_score")
+
+
+def _batch_latest(pdf: pd.DataFrame) -> tuple:
+    """The latest version in one Arrow batch, found by a vectorized sort."""
+    ordered = pdf.sort_values(list(_ORDER), na_position="first", kind="mergesort")
+    values = ordered.iloc[-1]
+    return tuple(_normalise(f, values[f]) for f in _FIELDS)
+
+
 def latest_version_changes(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep a customer's latest version; emit -old/+new when it changes."""
+    """Keep a customer's latest version; emit -old/+new when it changes.
+
+    Spark hands a key's new rows over as a stream of Arrow batches, so even
+    a very busy key (a shared guest account) is reduced batch by batch with
+    a vectorized sort and never held in memory at once.
+    """
     current = tuple(_normalise(f, v) for f, v in zip(_FIELDS, state.get)) if state.exists else None
     best = current
     for pdf in batches:
-        columns = [pdf[f].tolist() for f in _FIELDS]
-        for values in zip(*columns):
-            row = tuple(_normalise(f, v) for f, v in zip(_FIELDS, values))
-            if best is None or _rank(row) > _rank(best):
-                best = row
+        if pdf.empty:
+            continue
+        candidate = _batch_latest(pdf)
+        if best is None or _rank(candidate) > _rank(best):
+            best = candidate
     if best is not None and best != current:
         state.update(best)
         out = [(1, *best)] if current is None else [(-1, *current), (1, *best)]
