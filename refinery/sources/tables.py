@@ -126,7 +126,7 @@ def clustered_rewrite(
     keyed = df.where(F.col(key).isNotNull())
     nulls = df.where(F.col(key).isNull())
     clustered = keyed.repartitionByRange(num_files, F.col(key)).sortWithinPartitions(key)
-    # A union keeps the partitions of both sides apart, so null keys never
-    # share a file with a non-null range.
-    out = clustered.unionByName(nulls.repartition(num_files, *df.columns))
-    out.write.format(fmt).mode("overwrite").save(path)
+    clustered.write.format(fmt).mode("overwrite").save(path)
+    # Rows with a null key are appended by a second write, so they can never
+    # share a file with a non-null range (a single job may merge partitions).
+    nulls.repartition(num_files, *df.columns).write.format(fmt).mode("append").save(path)

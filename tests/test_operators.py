@@ -208,11 +208,12 @@ def test_column_profile_counts(spark):
     assert got == {"x": (4, 1, 2), "s": (4, 1, 2)}
 
 
-def test_clustered_rewrite_disjoint_ranges(spark, workdir):
+@pytest.mark.parametrize("num_files", [1, 3])
+def test_clustered_rewrite_disjoint_ranges(spark, workdir, num_files):
     cities = ["NY", "LA", "Chicago", "Houston", "Phoenix", "ny", None]
     df = spark.createDataFrame([(cities[i % 7], i) for i in range(700)], "city string, n int")
     target = os.path.join(workdir, "clustered")
-    clustered_rewrite(df, target, "city", num_files=3)
+    clustered_rewrite(df, target, "city", num_files=num_files)
     out = spark.read.parquet(target)
     assert sorted(map(repr, out.collect())) == sorted(map(repr, df.collect()))
     ranges = (
