@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from refinery.operators.cleaning import calendar_date, clamp_negative, narrow_int
+from refinery.operators.cleaning import clamp_negative, narrow_int
 from refinery.plans.customers import LANDING_SCHEMA, LANDING_TABLE, SILVER_DEFAULTS
 from refinery.sources.tables import read_parquet
 from refinery.streaming.runner import drain
@@ -160,12 +160,6 @@ def segment_deltas(versions: DataFrame) -> DataFrame:
     return changes
 
 
-SUMS_SCHEMA = (
-    "city string, category string, customers long, income_sum double, income_rows long, "
-    "score_sum long, rows long"
-)
-
-
 def _fold_deltas(deltas: DataFrame) -> DataFrame:
     filled = deltas.fillna(SILVER_DEFAULTS)
     sign = F.col("sign")

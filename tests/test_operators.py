@@ -313,3 +313,23 @@ def test_generated_customers_are_partition_independent(spark):
     assert abs(incomes.mean() - 50000) < 1000 and abs(incomes.std() - 15000) < 1000
     by_id = sorted(one, key=lambda r: r["user_id"])
     assert by_id[1]["last_purchase"] - by_id[0]["last_purchase"] == dt.timedelta(hours=1)
+
+
+def test_read_csv_with_and_without_schema(spark, workdir):
+    from refinery.plans.transactions import TRANSFERS_SCHEMA, build_features
+    from refinery.sources.tables import read_csv
+
+    path = os.path.join(workdir, "transfers.csv")
+    with open(path, "w") as f:
+        f.write("step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud\n")
+        f.write("1,PAYMENT,10.0,C1,100.0,90.0,M1,0.0,0.0,0,0\n")
+        f.write("2,TRANSFER,30.0,C2,50.0,20.0,C3,5.0,35.0,1,0\n")
+        f.write("3,CASH_OUT,,C4,,,C5,,,0,0\n")
+    declared = read_csv(spark, path, TRANSFERS_SCHEMA)
+    inferred = read_csv(spark, path)
+    assert declared.schema == TRANSFERS_SCHEMA
+    assert dict(inferred.dtypes)["amount"] == "double"
+    features = build_features(declared, exact=True).collect()
+    assert len(features) == 3
+    assert [r["type_PAYMENT"] for r in features] == [1, 0, 0]
+    assert features[2]["amount_scaled"] is None
