@@ -14,7 +14,7 @@ numbers per target ever reach the Spark driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -84,10 +84,27 @@ def select_ranks(
     ``values`` is the stacked ``(column_name, value)`` frame.  Returns None
     for a rank outside ``1..n``.
     """
+    ranked = [(c, (lambda n, r=r: r)) for c, r in wanted]
+    return _select(values, ranked, accuracy=accuracy, final_rows=final_rows)[0]
+
+
+def _select(
+    values: DataFrame,
+    wanted: Sequence[tuple[str, Callable[[int], int]]],
+    *,
+    accuracy: int = ACCURACY,
+    final_rows: int = 1_000_000,
+) -> tuple[list[float | None], dict[str, int]]:
+    """Values at ranks given as functions of each column's count, and the counts.
+
+    The first pass gathers, per column, the count, extremes and a percentile
+    grid; the ranks are computed from the counts, so no separate counting
+    pass is needed.
+    """
     spark = values.sparkSession
     columns = sorted({c for c, _ in wanted})
     if not columns:
-        return []
+        return [], {}
     delta = 2.0 / accuracy
     stats = {
         r["column_name"]: r
@@ -101,13 +118,17 @@ def select_ranks(
         )
         .collect()
     }
+    column_counts = {c: (stats[c]["n"] if c in stats else 0) for c in columns}
     targets: list[_Target] = []
     results: list[float | None] = [None] * len(wanted)
-    for i, (col, rank) in enumerate(wanted):
+    for i, (col, rank_of) in enumerate(wanted):
         s = stats.get(col)
-        if s is None or rank < 1 or rank > s["n"]:
+        if s is None:
             continue
         n = s["n"]
+        rank = rank_of(n)
+        if rank < 1 or rank > n:
+            continue
         # Bracket from the percentile grid: rank error of each grid value is
         # at most about n / accuracy; widen by one grid step plus that error.
         p = rank / n
@@ -153,7 +174,7 @@ def select_ranks(
         active = retry + narrow
     for t in targets:
         results[t.tid] = t.value
-    return results
+    return results, column_counts
 
 
 def _narrow(spark: SparkSession, values: DataFrame, targets: list[_Target]) -> None:
@@ -219,23 +240,11 @@ def exact_quantiles(
     """
     spark = df.sparkSession
     values = long_values(df, columns)
-    counts = {r["column_name"]: r["n"] for r in values.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted, slots = [], []
-    for c in columns:
-        n = counts.get(c, 0)
-        for p in probabilities:
-            if n:
-                slots.append((c, p, len(wanted)))
-                wanted.append((c, rank_target(p, n)))
-            else:
-                slots.append((c, p, None))
-    found = select_ranks(values, wanted)
+    wanted = [(c, (lambda n, p=p: rank_target(p, n))) for c in columns for p in probabilities]
+    found, counts = _select(values, wanted)
     rows = []
-    for c in columns:
-        qs = []
-        for col, p, idx in slots:
-            if col == c:
-                qs.append(None if idx is None else found[idx])
+    for i, c in enumerate(columns):
+        qs = found[i * len(probabilities) : (i + 1) * len(probabilities)]
         rows.append((c, int(counts.get(c, 0)), *[None if q is None else float(q) for q in qs]))
     names = [quantile_name(p) for p in probabilities]
     schema = "column_name string, n_values bigint, " + ", ".join(f"{n} double" for n in names)
