@@ -99,6 +99,7 @@ def test_exact_quantiles_match_brute_force_with_ties(spark):
     df = spark.createDataFrame(list(zip(a, b)), "a double, b double").repartition(11)
     out = {r["column_name"]: r for r in quantiles.exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75]).collect()}
     for name, values in (("a", a), ("b", b)):
+        assert out[name]["n_values"] == len(values)
         for p, col in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
             assert out[name][col] == _discrete_quantile(values, p)
 
