@@ -57,19 +57,24 @@ def transfers_stream(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def run_feature_stream(stream: DataFrame, params: str, out: str, checkpoint: str) -> None:
+    """Append features of the streamed rows, using only the saved parameters."""
+    vocabulary, scale = load_parameters(stream.sparkSession, params)
+    writer = (
+        apply_features(stream, vocabulary, scale)
+        .writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    drain(writer, "transaction_features")
+
+
 def stream_transaction_features(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Feature table from the streamed log with parameters fitted once in batch."""
     root = workdir or new_workspace(spark, "transaction_stream")
     params = join(root, "parameters")
     save_parameters(read_transfers(spark, tables), params)
-    vocabulary, scale = load_parameters(spark, params)
-    features = apply_features(transfers_stream(spark, tables), vocabulary, scale)
     out = join(root, "features")
-    writer = (
-        features.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", join(root, "checkpoints", "features"))
-        .outputMode("append")
-    )
-    drain(writer, "transaction_features")
+    run_feature_stream(transfers_stream(spark, tables), params, out, join(root, "checkpoints", "features"))
     return read_parquet(spark, out)

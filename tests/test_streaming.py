@@ -115,3 +115,22 @@ def test_stream_score_equals_batch_prediction(spark, small_tables, workdir):
     batch = wine.score(model, decoded).select("partition", "offset", F.col("prediction").alias("quality"))
     got = streamed.select("partition", "offset", "quality").collect()
     assert_same_rows(got, batch.collect())
+
+
+def test_transaction_feature_stream_survives_restart(spark, small_tables, workdir):
+    from refinery.plans import transactions
+    from refinery.streaming import transactions as transaction_streams
+
+    source = os.path.join(small_tables, "money_transfers.parquet")
+    folder = os.path.join(workdir, "incoming")
+    paths = _split_table(source, folder + "-all", "transfers", 3)
+    os.makedirs(folder)
+    params = os.path.join(workdir, "params")
+    transaction_streams.save_parameters(transactions.read_transfers(spark, small_tables), params)
+    out, ckpt = os.path.join(workdir, "features"), os.path.join(workdir, "ckpt")
+    for p in paths:
+        os.link(p, os.path.join(folder, os.path.basename(p)))
+        stream = spark.readStream.schema(transactions.TRANSFERS_SCHEMA).parquet(folder)
+        transaction_streams.run_feature_stream(stream, params, out, ckpt)
+    expected = transactions.transaction_features_exact(spark, small_tables).collect()
+    assert_same_rows(spark.read.parquet(out).collect(), expected)
