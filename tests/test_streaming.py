@@ -134,3 +134,25 @@ def test_transaction_feature_stream_survives_restart(spark, small_tables, workdi
         transaction_streams.run_feature_stream(stream, params, out, ckpt)
     expected = transactions.transaction_features_exact(spark, small_tables).collect()
     assert_same_rows(spark.read.parquet(out).collect(), expected)
+
+
+def test_preprocess_stream_resumes_and_equals_batch(spark, small_tables, workdir):
+    source = os.path.join(small_tables, "wine_messages.parquet")
+    folder = os.path.join(workdir, "topic")
+    paths = _split_table(source, folder + "-all", "raw", 2)
+    os.makedirs(folder)
+    trained = wine.train_grade_model(
+        spark, wine.read_samples(spark, small_tables), os.path.join(workdir, "training"), num_trees=5, max_depth=5
+    )
+    preprocessor = wine.load_model(trained.preprocessor_path)
+    ws = wine_streams.Workspace(os.path.join(workdir, "ws"))
+    topic = Topic("raw_wine_params", path=folder)
+    for p in paths:
+        os.link(p, os.path.join(folder, os.path.basename(p)))
+        out = wine_streams.run_preprocessing(spark, topic, preprocessor, ws)
+    streamed = wine_streams.decode_model_input(wine_streams.read_topic(spark, out))
+    batch = wine_streams.preprocess(wine.decode_raw_messages(spark, small_tables), preprocessor)
+    flat = [F.col("partition"), F.col("offset"), F.flatten("data").alias("d")]
+    got = [(r["partition"], r["offset"], tuple(r["d"])) for r in streamed.select(*flat).collect()]
+    expected = [(r["partition"], r["offset"], tuple(r["d"])) for r in batch.select(*flat).collect()]
+    assert_same_rows(got, expected, digits=9)
