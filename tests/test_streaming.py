@@ -156,3 +156,11 @@ def test_preprocess_stream_resumes_and_equals_batch(spark, small_tables, workdir
     got = [(r["partition"], r["offset"], tuple(r["d"])) for r in streamed.select(*flat).collect()]
     expected = [(r["partition"], r["offset"], tuple(r["d"])) for r in batch.select(*flat).collect()]
     assert_same_rows(got, expected, digits=9)
+
+
+def test_stream_inference_counts_every_valid_message(spark, small_tables, workdir):
+    counts = wine_streams.stream_inference(spark, small_tables, workdir).collect()
+    valid = wine.decode_raw_messages(spark, small_tables).count()
+    assert sum(r["messages"] for r in counts) == valid
+    quarantined = spark.read.parquet(os.path.join(workdir, "tables", "quarantine")).count()
+    assert quarantined + valid == spark.read.parquet(os.path.join(small_tables, "wine_messages.parquet")).count()
