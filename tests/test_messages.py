@@ -152,3 +152,14 @@ def test_publish_round_trip(spark, small_tables, workdir):
 def test_missing_table_is_an_analysis_error(spark, workdir):
     with pytest.raises(AnalysisException):
         wine.read_samples(spark, workdir).collect()
+
+
+def test_publishing_a_null_value_fails(spark, workdir):
+    import os
+
+    from refinery.sources.topics import Topic, envelope, publish
+
+    df = spark.createDataFrame([("k", None)], "k string, v binary")
+    topic = Topic("raw_wine_params", path=os.path.join(workdir, "topic"))
+    with pytest.raises(Exception, match="null value"):
+        publish(df.select(*envelope("raw_wine_params", F.col("k"), F.col("v"))), topic)
