@@ -334,3 +334,16 @@ def test_read_csv_with_and_without_schema(spark, workdir):
     assert len(features) == 3
     assert [r["type_PAYMENT"] for r in features] == [1, 0, 0]
     assert features[2]["amount_scaled"] is None
+
+
+def test_gold_file_ranges_are_disjoint(spark, small_tables, workdir):
+    from refinery.plans import customers
+
+    ranges = customers.gold_file_ranges(spark, small_tables, workdir).collect()
+    gold = customers.read_layer(spark, os.path.join(workdir, "gold"))
+    assert sum(r["rows"] for r in ranges) == gold.count()
+    for r in ranges:
+        assert r["null_city_rows"] in (0, r["rows"])
+    keyed = sorted((r["min_city"], r["max_city"]) for r in ranges if r["min_city"] is not None)
+    for (_, hi), (lo, _) in zip(keyed, keyed[1:]):
+        assert hi < lo
