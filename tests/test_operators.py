@@ -347,3 +347,21 @@ def test_gold_file_ranges_are_disjoint(spark, small_tables, workdir):
     keyed = sorted((r["min_city"], r["max_city"]) for r in ranges if r["min_city"] is not None)
     for (_, hi), (lo, _) in zip(keyed, keyed[1:]):
         assert hi < lo
+
+
+def test_approximate_features_stay_close_to_exact(spark, tables):
+    from refinery.plans import transactions
+
+    exact = {r["column_name"]: r for r in transactions.money_column_quartiles(spark, tables).collect()}
+    approx = {r["column_name"]: r for r in transactions.money_column_quartiles_approx(spark, tables).collect()}
+    values = transactions.read_transfers(spark, tables)
+    for name in transactions.MONEY_COLUMNS:
+        assert approx[name]["n_values"] == exact[name]["n_values"]
+        n = exact[name]["n_values"]
+        column = values.where(F.col(name).isNotNull() & ~F.isnan(name))
+        for q in ("q25", "q75"):
+            below = column.where(F.col(name) < approx[name][q]).count()
+            at_or_below = column.where(F.col(name) <= approx[name][q]).count()
+            target = math.ceil((0.25 if q == "q25" else 0.75) * n)
+            # The returned value's rank range must come within 0.001 n of the exact rank.
+            assert below - 0.001 * n <= target <= at_or_below + 0.001 * n
