@@ -365,3 +365,22 @@ def test_approximate_features_stay_close_to_exact(spark, tables):
             target = math.ceil((0.25 if q == "q25" else 0.75) * n)
             # The returned value's rank range must come within 0.001 n of the exact rank.
             assert below - 0.001 * n <= target <= at_or_below + 0.001 * n
+
+
+def test_approximate_reach_within_bound(spark, tables):
+    from refinery.plans import customers
+
+    approx = {
+        (r["city"], r["product_category"]): r["approx_users"]
+        for r in customers.segment_distinct_users_approx(spark, tables).collect()
+    }
+    exact = {
+        (r["city"], r["product_category"]): r["n"]
+        for r in customers.read_landing(spark, tables)
+        .groupBy("city", "product_category")
+        .agg(F.count_distinct("user_id").alias("n"))
+        .collect()
+    }
+    assert approx.keys() == exact.keys()
+    for key, n in exact.items():
+        assert abs(approx[key] - n) <= max(2, 0.05 * n), key
