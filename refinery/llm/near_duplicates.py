@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm import text
 from refinery.llm.components import connected_components
 from refinery.llm.storage import Scratch, bit_filter, hash_of, passes
+from refinery.llm.text import mix, runs, shingles, slices, SPACED
 from refinery.sources.tables import read_parquet, table_path
 
 COORDINATES = 64
@@ -41,24 +41,24 @@ def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
 
 
 def _signatures(shingle: int):
-    salts = text.mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
+    salts = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1)
-            for a, b in text.slices(texts):
-                hashes, row = text.shingles(texts[a:b], shingle, text.SPACED)
-                starts, n = text.runs(row), b - a
+            for a, b in slices(texts):
+                hashes, row = shingles(texts[a:b], shingle, SPACED)
+                starts, n = runs(row), b - a
                 filled = row[starts]
                 counts = np.bincount(row, minlength=n)
                 sums = np.zeros((2, n), np.uint64)
                 keys = np.empty((len(filled), COORDINATES), np.uint64)
                 if len(filled):
-                    sums[0, filled] = np.add.reduceat(text.mix(hashes), starts)
+                    sums[0, filled] = np.add.reduceat(mix(hashes), starts)
                     sums[1, filled] = np.add.reduceat(hashes, starts)
                     for k, salt in enumerate(salts):
                         least = np.minimum.reduceat((hashes ^ salt) * (salt | np.uint64(1)), starts)
-                        keys[:, k] = text.mix(least + np.uint64(k))
+                        keys[:, k] = mix(least + np.uint64(k))
                 yield pa.record_batch(
                     [
                         batch.column(0)[a:b],
@@ -83,8 +83,8 @@ def _shingle_sets(shingle: int, wanted: np.ndarray):
                 continue
             batch = batch.filter(pa.array(near))
             texts = batch.column(1)
-            for a, b in text.slices(texts):
-                hashes, row = text.shingles(texts[a:b], shingle, text.SPACED)
+            for a, b in slices(texts):
+                hashes, row = shingles(texts[a:b], shingle, SPACED)
                 yield pa.record_batch([batch.column(0)[a:b], _lists(hashes, row, b - a)], names=["id", "shingles"])
 
     return collect
@@ -119,7 +119,7 @@ def _confirmed(percent: int):
         bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
         sizes = np.diff(bounds)
         nodes, roots = [], []
-        starts = text.runs(clusters)
+        starts = runs(clusters)
         for a, b in zip(starts, np.r_[starts[1:], len(clusters)], strict=True):
             n, size = b - a, sizes[a:b]
             both = _overlaps(values[bounds[a] : bounds[b]], np.repeat(np.arange(n), size), n)

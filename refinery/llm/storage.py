@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.workspace import join, new_workspace
 
 
+class Shared:
+    """A read-only object sent to every executor once.
+
+    It travels as bytes that carry the package's own classes with them, so
+    workers need not have the package installed.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._bytes = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def load(self) -> Any:
+        return cloudpickle.loads(self._bytes.value)
+
+
 class Scratch:
     """Tables one job writes and reads again, below ``spark.checkpoint.dir``.
 

@@ -17,7 +17,16 @@ import pyarrow as pa
 SLICE_BYTES = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _GRAM = np.uint64(0xD6E8FEB86659FD93)
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+
+
+class _Tables(dict):
+    """Lookup tables built on first use in each task; they don't travel with the functions that use them."""
+
+    def __reduce__(self):
+        return _Tables, ()
+
+
+_tables = _Tables()
 
 
 def _byte_table(separators: bytes) -> np.ndarray:
@@ -44,16 +53,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def gram_hash(symbols: list[np.ndarray]) -> np.ndarray:
+    """Hash of the sequences that hold one element of each array."""
+    out = symbols[0].copy()
+    for following in symbols[1:]:
+        out *= _GRAM
+        out += following
+    return mix(out)
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
-    if len(_powers["up"]) < size:
+    if len(_tables.get("up", ())) < size:
         inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
         size = max(size, SLICE_BYTES + 1)
         for name, base in (("up", _BASE), ("down", inverse)):
             table = np.full(size, base, np.uint64)
             table[0] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
+            _tables[name] = np.multiply.accumulate(table)
+    return _tables["up"], _tables["down"]
 
 
 @dataclass
@@ -73,12 +91,9 @@ class Words:
         if len(self.hashes) < n:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
         last = len(self.hashes) - n + 1
-        out = self.hashes[:last].copy()
-        for k in range(1, n):
-            out *= _GRAM
-            out += self.hashes[k : k + last]
+        hashes = gram_hash([self.hashes[k : k + last] for k in range(n)])
         at = np.flatnonzero(self.row[:last] == self.row[n - 1 :])
-        return mix(out[at]), at
+        return hashes[at], at
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -163,3 +178,41 @@ def shingles(texts: pa.Array, n: int, table: np.ndarray) -> tuple[np.ndarray, np
     keep = np.ones(len(row), bool)
     keep[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
     return hashes[keep], row[keep]
+
+
+def with_starts(sequence: Words, n: int) -> Words:
+    """The same symbols with ``n`` boundary symbols (hash 0) before each row."""
+    place = np.arange(len(sequence.hashes)) + (sequence.row + 1) * n
+    hashes = np.zeros(len(sequence.hashes) + sequence.rows * n, np.uint64)
+    hashes[place] = sequence.hashes
+    row = np.repeat(np.arange(sequence.rows), sequence.counts + n)
+    return Words(sequence.rows, hashes, row)
+
+
+def _letters() -> np.ndarray:
+    """For every code point its lower-case letter, or 0 if it is no letter."""
+    if "letters" in _tables:
+        return _tables["letters"]
+    points = np.arange(0x110000, dtype=np.uint32)
+    letters = np.flatnonzero(np.strings.isalpha(points.view("U1")))
+    out = np.zeros(len(points), np.uint32)
+    out[letters] = [ord(c) if len(c := chr(p).lower()) == 1 else p for p in letters.tolist()]
+    _tables["letters"] = out
+    return out
+
+
+def letters(texts: pa.Array) -> Words:
+    """Lower-case letters of each text, with one space (1) for every run of anything else."""
+    if texts.null_count:
+        texts = texts.fill_null("")
+    body, bounds = utf8(texts)
+    begins = (body & 0xC0) != 0x80
+    points = np.frombuffer(body.tobytes().decode().encode("utf-32-le"), np.uint32)
+    before = np.zeros(len(body) + 1, np.int64)
+    np.cumsum(begins, out=before[1:])
+    row = np.repeat(np.arange(len(texts)), np.diff(before[bounds]))
+    symbols = _letters()[points]
+    keep = symbols != 0
+    keep[1:] |= (symbols[:-1] != 0) & (row[1:] == row[:-1])
+    symbols = np.maximum(symbols[keep], 1).astype(np.uint64)
+    return Words(len(texts), symbols, row[keep])
