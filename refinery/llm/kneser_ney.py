@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.storage import Scratch
 from refinery.llm.text import gram_hash, slices, with_starts, Words
 
 
@@ -148,43 +149,51 @@ def fit(
     With a lower ``scored_order`` the longer n-grams only serve to count how
     many different symbols come before the shorter ones.
 
-    Spark counts the n-grams; the driver receives the distinct ones, whose
-    number is bounded by the examples.
+    Spark counts the n-grams; the driver receives the distinct ones that the
+    discount leaves anything of, whose number is bounded by the examples.
     """
     keys = ["label", "n", "gram", "context", "suffix"]
     rows = examples.select(label.cast("string").alias("label"), content.alias("text")).where("text is not null")
     counted = rows.mapInArrow(
         _types(reader, order), "label string, n long, gram long, context long, suffix long, times long"
     )
-    types = counted.groupBy(*keys).agg(F.sum("times").alias("times")).toPandas()
-    if types.empty:
+    types = Scratch(examples.sparkSession, "ngrams").keep(counted.groupBy(*keys).agg(F.sum("times").alias("times")))
+    scored = scored_order or order
+    # Below the highest order, a gram counts once for each symbol seen before it.
+    wider = types.where("n > 1").groupBy("label", (F.col("n") - 1).alias("n"), F.col("suffix").alias("gram"))
+    lower_orders = types.where(F.col("n") < order).drop("times").join(
+        wider.agg(F.count("*").alias("times")), ["label", "n", "gram"]
+    )
+    levels = lower_orders.select(*keys, "times").unionByName(types.where(F.col("n") == order)).where(F.col("n") <= scored)
+    totals = levels.groupBy("label", "n", "context").agg(
+        F.sum("times").alias("total"), F.sum(F.least("times", F.lit(discount))).alias("cut")
+    )
+    own, total = levels.where(F.col("times") > discount).toPandas(), totals.toPandas()
+    if own.empty:
         return None
-    classes = sorted(types["label"].unique())
-    types["label"] = np.searchsorted(classes, types["label"])
-    for name in ("gram", "context", "suffix"):
-        types[name] = types[name].to_numpy().view(np.uint64)
-    by_order = [types[types["n"] == n] for n in range(1, order + 1)]
-    for n in range(order - 1):  # below the highest order, a gram counts once for each symbol seen before it
-        wider = by_order[n + 1].groupby(["label", "suffix"]).size().rename("times").reset_index()
-        by_order[n] = by_order[n].drop(columns="times").merge(wider, left_on=["label", "gram"], right_on=["label", "suffix"], suffixes=("", "_"))
-
-    single = by_order[0].groupby("gram").size()  # a symbol counts once for each class that has it
-    by_order = by_order[: scored_order or order]
+    classes = sorted(total["label"].unique())
+    for frame in (own, total):
+        frame["label"] = np.searchsorted(classes, frame["label"])
+        for name in frame.columns.intersection(["gram", "context", "suffix"]):
+            frame[name] = frame[name].to_numpy().view(np.uint64)
+
+    single = own[own["n"] == 1].groupby("gram").size()  # a symbol counts once for each class that has it
     spread = DISCOUNT * len(single) / single.sum() / (len(single) + 1)
     lower = HashTable(single.index.to_numpy(), ((single.to_numpy() - DISCOUNT) / single.sum() + spread)[:, None].repeat(len(classes), 1))
     grams, contexts = [], []
-    for n, own in enumerate(by_order, 1):
-        seen = own.drop_duplicates("gram")
-        below = lower.values[lower.find((seen["gram"] if n == 1 else seen["suffix"]).to_numpy())].astype(float)
+    for n in range(1, scored + 1):
+        level, sums = own[own["n"] == n], total[total["n"] == n]
+        seen = level.drop_duplicates("gram")
+        at = lower.find((seen["gram"] if n == 1 else seen["suffix"]).to_numpy())
+        below = np.where(at[:, None] >= 0, lower.values[at], spread).astype(float)
         table, weights = np.empty((len(seen), len(classes))), {}
         for k in range(len(classes)):
-            mine = own[own["label"] == k]
-            of = mine.assign(cut=np.minimum(mine["times"], discount)).groupby("context")[["times", "cut"]].sum()
-            weights[k] = of["cut"] / of["times"]
-            times = mine.set_index("gram")["times"].reindex(seen["gram"]).fillna(0).to_numpy()
-            total = of["times"].reindex(seen["context"]).to_numpy()
+            of = sums[sums["label"] == k].set_index("context")
+            weights[k] = of["cut"] / of["total"]
+            times = level[level["label"] == k].set_index("gram")["times"].reindex(seen["gram"]).fillna(0).to_numpy()
+            size = of["total"].reindex(seen["context"]).to_numpy()
             weight = weights[k].reindex(seen["context"]).fillna(1).to_numpy()
-            table[:, k] = np.nan_to_num(np.maximum(times - discount, 0) / total) + weight * below[:, k]
+            table[:, k] = np.nan_to_num(np.maximum(times - discount, 0) / size) + weight * below[:, k]
         lower = HashTable(seen["gram"].to_numpy(), table)
         grams.append(HashTable(seen["gram"].to_numpy(), np.log(table)))
         weight = pd.DataFrame(weights).fillna(1.0)

@@ -29,16 +29,18 @@ class _Tables(dict):
 _tables = _Tables()
 
 
-def _byte_table(separators: bytes) -> np.ndarray:
+def _byte_table(separators: bytes, *, lower: bool = True) -> np.ndarray:
     """Code of each byte: A-Z as a-z, 0 for separators, else the byte plus one."""
     codes = np.arange(1, 257, dtype=np.uint16)
-    codes[ord("A") : ord("Z") + 1] += 32
+    if lower:
+        codes[ord("A") : ord("Z") + 1] += 32
     codes[list(separators)] = 0
     return codes
 
 
 #: Words are runs of anything but ASCII white space.
 SPACED = _byte_table(b" \t\n\v\f\r")
+SPACED_AS_IS = _byte_table(b" \t\n\v\f\r", lower=False)
 #: Words are runs of ASCII letters, digits and non-ASCII characters.
 ALNUM = _byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
@@ -76,11 +78,13 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of a slice of texts: 64-bit hashes and the row each belongs to."""
+    """Words of a slice of texts: 64-bit hashes, the row each belongs to, and its bytes' place."""
 
     rows: int
     hashes: np.ndarray
     row: np.ndarray
+    start: np.ndarray | None = None
+    stop: np.ndarray | None = None
 
     @property
     def counts(self) -> np.ndarray:
@@ -141,7 +145,7 @@ def words(texts: pa.Array, table: np.ndarray) -> Words:
     np.cumsum(codes * up[: len(body)], out=sums[1:])
     hashes = mix((sums[ends + 1] - sums[starts]) * down[starts])
     row = np.searchsorted(bounds, starts, side="right") - 1
-    return Words(len(texts), hashes, row)
+    return Words(len(texts), hashes, row, starts, ends + 1)
 
 
 def runs(rows: np.ndarray) -> np.ndarray:
