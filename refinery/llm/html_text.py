@@ -236,7 +236,7 @@ def train(pages: DataFrame, *, id_col: str = "page_id", html_col: str = "html")
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30) < TRAINING_PAGES / size
     rows = Scratch(pages.sparkSession, "html-text").keep(
         marked.where(chosen).select("html").mapInArrow(_examples, "values array<double>, label double")
-        .withColumn("features", array_to_vector("values")).select("features", "label").coalesce(2)
+        .withColumn("features", array_to_vector("values")).select("features", "label")
     )
     if rows.select("label").distinct().count() < 2:
         return None
