@@ -159,7 +159,7 @@ def _features(page: _Page, blocks: list[tuple[int, str]]) -> np.ndarray:
             depth, hints[:, 0], hints[:, 1], above[:, 0] - hints[:, 0], above[:, 1] - hints[:, 1],
             siblings, text / np.maximum(text[up], 1), text / max(text[0], 1), before / max(text[0], 1),
         ]
-    )
+    )
 
 
 def _second_form(html: str, seed: int) -> str:
