@@ -114,6 +114,10 @@ def raw_message_assessment(values: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["reason", *MEASUREMENT_COLUMNS])
 
 
+# Marked so that Spark parses each message once instead of again for every filter on the result.
+raw_message_assessment = raw_message_assessment.asNondeterministic()
+
+
 def _grade_code(v) -> int | None:
     if isinstance(v, bool):
         return None
@@ -168,6 +172,10 @@ def graded_message_assessment(values: pd.Series) -> pd.DataFrame:
     return out
 
 
+# Marked so that Spark parses each message once instead of again for every filter on the result.
+graded_message_assessment = graded_message_assessment.asNondeterministic()
+
+
 def measurements_json(prefix: str | None = None) -> Column:
     """The eleven measurements as one JSON object with their member names.
 

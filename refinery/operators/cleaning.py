@@ -42,17 +42,15 @@ def latest_version(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     The remaining columns follow ``order`` as tie-breakers, so the survivor
     never depends on partitioning or arrival order.
 
-    This is a grouped ``max_by``: Spark aggregates partially before the
+    This is a grouped maximum of one struct: Spark aggregates partially before the
     shuffle, so a key holding a large share of the rows (a shared guest
     account, say) sends one partial row per map task, not all its rows, to
     the reducer.
     """
     rest = [c for c in df.columns if c != key and c not in order]
-    ranking = F.struct(*[F.col(c) for c in [*order, *rest]])
-    payload = F.struct(*[F.col(c) for c in df.columns if c != key])
     return (
         df.groupBy(key)
-        .agg(F.max_by(payload, ranking).alias("_latest"))
+        .agg(F.max(F.struct(*order, *rest)).alias("_latest"))
         .select(key, "_latest.*")
         .select(*df.columns)
     )

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -53,9 +54,10 @@ from refinery.sources.tables import (
     overwrite_layer,
     read_layer,
     read_parquet,
+    read_written,
     table_path,
 )
-from refinery.workspace import join, new_workspace
+from refinery.workspace import join, lasting_root, new_workspace
 
 LANDING_TABLE = "customer_landing"
 
@@ -75,6 +77,9 @@ LANDING_SCHEMA = StructType(
 # Survivor order of a customer's versions: latest purchase, then latest arrival.
 VERSION_ORDER = ("last_purchase", "ingested_at")
 
+# Files that one day's customer versions are spread over at most.
+FILES_PER_DAY = 8
+
 # Defaults for fields missing in the survivor.
 SILVER_DEFAULTS = {"product_category": "Unknown", "satisfaction_score": 3}
 
@@ -220,32 +225,26 @@ def landing_column_profile(spark: SparkSession, tables: str) -> DataFrame:
 def silver_change_counts(spark: SparkSession, tables: str) -> DataFrame:
     """How many rows refinement removes as repeats or superseded versions, and how many it fixes."""
     landing = read_landing(spark, tables)
-    # One row per distinct landing row with its number of copies.
-    counted = landing.groupBy(*landing.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    survivors = latest_version(counted.drop("_copies"), "user_id", VERSION_ORDER)
-    delivery = counted.agg(
-        F.sum("_copies").alias("landing_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+    rest = [c for c in landing.columns if c != "user_id" and c not in VERSION_ORDER]
+    customers = (
+        landing.groupBy(*landing.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("copies").alias("landed"),
+            F.count(F.lit(1)).alias("versions"),
+            F.max(F.struct(*VERSION_ORDER, *rest)).alias("latest"),
+        )
     )
-    fixes = survivors.agg(
+    landed, versions = F.coalesce(F.sum("landed"), F.lit(0)), F.coalesce(F.sum("versions"), F.lit(0))
+    return customers.agg(
+        landed.alias("landing_rows"),
+        (landed - versions).alias("exact_repeats"),
+        (versions - F.count(F.lit(1))).alias("superseded_rows"),
         F.count(F.lit(1)).alias("silver_rows"),
-        F.count_if(F.col("income") < 0).alias("incomes_clamped"),
-        F.count_if(F.col("product_category").isNull()).alias("categories_filled"),
-        F.count_if(F.col("satisfaction_score").isNull()).alias("scores_filled"),
-    )
-    # Both sides are single rows; stacking them and taking max per column
-    # merges them without a join.
-    merged = delivery.unionByName(fixes, allowMissingColumns=True).agg(
-        *[F.max(c).alias(c) for c in [*delivery.columns, *fixes.columns]]
-    )
-    return merged.select(
-        F.coalesce("landing_rows", F.lit(0)).cast("bigint").alias("landing_rows"),
-        (F.coalesce("landing_rows", F.lit(0)) - F.col("distinct_rows")).cast("bigint").alias("exact_repeats"),
-        (F.col("distinct_rows") - F.col("silver_rows")).alias("superseded_rows"),
-        "silver_rows",
-        "incomes_clamped",
-        "categories_filled",
-        "scores_filled",
+        F.count_if(F.col("latest.income") < 0).alias("incomes_clamped"),
+        F.count_if(F.col("latest.product_category").isNull()).alias("categories_filled"),
+        F.count_if(F.col("latest.satisfaction_score").isNull()).alias("scores_filled"),
     )
 
 
@@ -293,66 +292,41 @@ def segment_string_index(spark: SparkSession, tables: str, workdir: str | None =
 # -- daily upserts ------------------------------------------------------------
 
 
-def _day_bounds(day):
-    import datetime as _dt
-
-    start = _dt.datetime.combine(day, _dt.time())
-    return start, start + _dt.timedelta(days=1)
-
-
 def apply_daily_upserts(spark: SparkSession, landing: DataFrame, root: str) -> str:
-    """Merge landing rows into silver one arrival day at a time.
-
-    Each day's rows are reduced to one survivor per customer and merged with
-    the current silver state by the same survivor rule, so a stored version
-    is replaced only by a later one.  Every merged state is written to its
-    own folder and the day is then recorded in an applied-batches log; a
-    rerun or restart skips recorded days and resumes from the last state.
-    Re-applying a day whose log entry was lost rewrites the same folder with
-    the same rows.  Returns the path of the final state.
+    """Add the survivors of every arrival day not yet applied, and log those days.
+
+    Each day leaves one row per customer in a partition of its own; silver is
+    the latest version over all days.  A day is logged after its partition is
+    complete, so a rerun or restart skips logged days and rewrites only the
+    partitions of days whose log entry is missing.  Returns the path of the
+    daily survivors.
     """
-    from pyspark.errors import AnalysisException
-
-    log_path = join(root, "applied_batches")
-    try:
-        log = read_parquet(spark, log_path).collect()
-    except AnalysisException:
-        log = []
-    applied = {r["batch_date"] for r in log}
-    state_path = max(log, key=lambda r: r["batch_date"])["state_path"] if log else None
-
-    days = [
-        r["d"]
-        for r in landing.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()
-        if r["d"] is not None
-    ]
-    for day in days:
-        if day in applied:
-            continue
-        start, end = _day_bounds(day)
-        # Range predicates on the raw column reach the Parquet reader as filters.
-        lo = F.lit(start.isoformat()).cast("timestamp_ntz")
-        hi = F.lit(end.isoformat()).cast("timestamp_ntz")
-        batch = landing.where((F.col("ingested_at") >= lo) & (F.col("ingested_at") < hi))
-        incoming = clean_versions(batch)
-        if state_path is not None:
-            incoming = read_parquet(spark, state_path, incoming.schema).unionByName(incoming)
-        merged = latest_version(incoming, "user_id", VERSION_ORDER)
-        target = join(root, "state", day.isoformat())
-        overwrite_layer(merged, target, sources=[state_path] if state_path else [])
-        record = spark.range(1).select(
-            F.lit(day).alias("batch_date"), F.lit(target).alias("state_path"), F.localtimestamp().alias("applied_at")
+    log_path, changes = join(root, "applied_batches"), join(root, "daily_versions")
+    log = read_written(spark, log_path, StructType().add("batch_date", DateType()))
+    dated = landing.withColumn("batch_date", F.to_date("ingested_at")).where("batch_date is not null")
+    days = dated.select("batch_date").distinct().join(F.broadcast(log), "batch_date", "left_anti").collect()
+    if days:
+        new_days = F.col("batch_date").isin([row.batch_date for row in days])
+        first = min(row.batch_date for row in days).isoformat()
+        # The range on the raw column reaches the Parquet reader as a filter.
+        incoming = dated.where(F.col("ingested_at") >= F.lit(first).cast("timestamp_ntz")).where(new_days)
+        ordered = F.struct(*VERSION_ORDER, *(c for c in SILVER_COLUMNS if c != "user_id" and c not in VERSION_ORDER))
+        survivors = (
+            clean_versions(incoming).withColumn("batch_date", F.to_date("ingested_at"))
+            .groupBy("user_id", "batch_date").agg(F.max(ordered).alias("latest"))
+            .select("user_id", "latest.*", "batch_date")
         )
-        record.write.mode("append").parquet(log_path)
-        state_path = target
-    if state_path is None:
-        raise ValueError("no landing rows to apply")
-    return state_path
+        survivors.repartition("batch_date", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_DAY))).write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(changes)
+        spark.createDataFrame(days, "batch_date date").coalesce(1).write.mode("append").parquet(log_path)
+    return changes
 
 
-def silver_from_state(spark: SparkSession, state_path: str) -> DataFrame:
-    state = read_parquet(spark, state_path)
-    return fill_defaults(state, SILVER_DEFAULTS).select(*SILVER_COLUMNS)
+def silver_from_state(spark: SparkSession, changes: str) -> DataFrame:
+    """Silver as of the days applied so far."""
+    versions = read_parquet(spark, changes).drop("batch_date")
+    return fill_defaults(latest_version(versions, "user_id", VERSION_ORDER), SILVER_DEFAULTS).select(*SILVER_COLUMNS)
 
 
 def silver_upsert_batches(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
@@ -368,11 +342,19 @@ EXPERIMENT = "CustomerIncomePrediction"
 REGRESSOR_CATEGORICAL = ("city", "category")
 REGRESSOR_NUMERIC = ("total_customers",)
 REGRESSOR_LABEL = "average_income"
+TRAINING_PARTITIONS = 4
 SCORED_COLUMNS = ("city", "category", "total_customers", "average_income", "prediction")
 
 
 def regressor_training_rows(gold: DataFrame) -> DataFrame:
-    return gold.where(F.col("city").isNotNull() & F.col(REGRESSOR_LABEL).isNotNull())
+    """Segments with a city and a mean income, laid out alike however gold was written.
+
+    The forest draws its samples partition by partition in row order, so equal
+    layouts make fits repeatable.
+    """
+    rows = gold.where(F.col("city").isNotNull() & F.col(REGRESSOR_LABEL).isNotNull())
+    keys = list(REGRESSOR_CATEGORICAL)
+    return rows.repartition(TRAINING_PARTITIONS, *keys).sortWithinPartitions(*keys)
 
 
 def fit_income_model(gold: DataFrame, *, num_trees: int = 50, max_depth: int = 5, seed: int = 42):
@@ -421,6 +403,8 @@ def train_and_record(
     """Fit on gold, save the model, score the training rows, append a run record.
 
     The metrics describe the training rows, which is what the run records.
+    Runs of all sessions share one table under the configured checkpoint
+    folder unless ``runs_path`` names another.
     """
     import uuid
 
@@ -429,7 +413,7 @@ def train_and_record(
     model = fit_income_model(gold, num_trees=num_trees, max_depth=max_depth, seed=seed)
     model_path = save_model(model, join(root, "models", run_id))
     predictions = model.transform(training).select(*SCORED_COLUMNS)
-    runs_path = runs_path or join(root, "runs")
+    runs_path = runs_path or join(lasting_root(spark), "refinery", "runs", EXPERIMENT)
     record = regression_metrics(predictions, REGRESSOR_LABEL, "prediction").select(
         F.lit(EXPERIMENT).alias("experiment"),
         F.lit(run_id).alias("run_id"),

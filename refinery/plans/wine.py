@@ -24,7 +24,7 @@ from refinery.operators.features import fit_standardization
 from refinery.operators.metrics import classification_metrics
 from refinery.operators.models import grade_classifier, load_model, save_model, wine_preprocessor
 from refinery.operators.sampling import fold_of, train_test_sides, training_shards
-from refinery.sources.tables import read_parquet, table_path
+from refinery.sources.tables import read_parquet, streamed_table_path, table_path
 from refinery.sources.topics import Topic, envelope, publish, read_topic
 from refinery.workspace import join, new_workspace
 
@@ -46,8 +46,9 @@ TEST_FRACTION = 0.2
 COMPONENTS = 6
 PUBLISH_SHARDS = 2
 PREPROCESSOR_STAGES = 4
-ROWS_PER_TRAINING_PARTITION = 2_000
-MAX_TRAINING_PARTITIONS = 4_096
+TRAINING_PARTITIONS = 4
+#: Labelled samples that the classifier is fitted on at most; every held-out sample is scored.
+MAX_TRAINING_ROWS = 200_000
 
 
 def read_samples(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,12 +64,12 @@ def complete_measurements(df: DataFrame) -> DataFrame:
 
 def raw_topic(tables: str) -> Topic:
     """The captured raw measurement topic stored as a file topic."""
-    return Topic(RAW_TOPIC, path=tables, file_glob=f"{RAW_TOPIC_TABLE}.parquet")
+    return Topic(RAW_TOPIC, path=streamed_table_path(tables, RAW_TOPIC_TABLE))
 
 
 def graded_topic(tables: str) -> Topic:
     """The captured results topic stored as a file topic."""
-    return Topic(RESULT_TOPIC, path=tables, file_glob=f"{GRADED_TOPIC_TABLE}.parquet")
+    return Topic(RESULT_TOPIC, path=streamed_table_path(tables, GRADED_TOPIC_TABLE))
 
 
 # -- quick looks --------------------------------------------------------------
@@ -161,6 +162,34 @@ class TrainedClassifier:
     holdout: DataFrame
 
 
+def split_labelled(
+    samples: DataFrame, *, seed: int = SEED, max_rows: int = MAX_TRAINING_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The training rows and the held-out fifth of the complete, labelled samples.
+
+    Beyond ``max_rows`` training rows, about that many are chosen by a seeded
+    hash of their ids.  The forest's bootstrap weights are drawn row by row in
+    each partition, so the rows are laid out by id in a fixed number of sorted
+    partitions, which makes fits repeatable.
+    """
+    labelled = complete_measurements(samples).where(F.col("quality").isNotNull())
+    side = train_test_sides(labelled, "sample_id", TEST_FRACTION, seed)
+    labelled = labelled.withColumn("_side", side).withColumn("_label", F.col("quality").cast("double"))
+    training = labelled.where(F.col("_side") == "train")
+    share = max_rows / max(1, training.count())
+    if share < 1:
+        draw = F.pmod(F.xxhash64("sample_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
+        training = training.where(draw < share)
+    training = training.repartition(TRAINING_PARTITIONS, "sample_id").sortWithinPartitions("sample_id")
+    return training, labelled.where(F.col("_side") == "test")
+
+
+def train_preprocessor(samples: DataFrame, root: str) -> str:
+    """Fit and save only the classifier's preprocessing half; returns its path."""
+    training, _ = split_labelled(samples)
+    return save_model(fit_preprocessor(training), join(root, "models", "preprocessor"))
+
+
 def train_grade_model(
     spark: SparkSession,
     samples: DataFrame,
@@ -169,18 +198,10 @@ def train_grade_model(
     num_trees: int = 187,
     max_depth: int = 30,
     seed: int = SEED,
+    max_rows: int = MAX_TRAINING_ROWS,
 ) -> TrainedClassifier:
     """Split, fit on the training side, save, and score the held-out side."""
-    labelled = complete_measurements(samples).where(F.col("quality").isNotNull())
-    side = train_test_sides(labelled, "sample_id", TEST_FRACTION, seed)
-    labelled = labelled.withColumn("_side", side).withColumn("_label", F.col("quality").cast("double"))
-    training = labelled.where(F.col("_side") == "train")
-    # The forest's bootstrap weights are drawn row by row per input
-    # partition, so the training rows are hash-partitioned by id into a
-    # count that depends only on the data and sorted by id within each
-    # partition: the fit is repeatable and still uses the cluster's cores.
-    parts = min(MAX_TRAINING_PARTITIONS, max(1, -(-training.count() // ROWS_PER_TRAINING_PARTITION)))
-    training = training.repartition(parts, "sample_id").sortWithinPartitions("sample_id")
+    training, held_out = split_labelled(samples, seed=seed, max_rows=max_rows)
     preprocessor = fit_preprocessor(training)
     forest = grade_classifier(num_trees=num_trees, max_depth=max_depth, seed=seed, num_features=COMPONENTS).fit(
         preprocessor.transform(training)
@@ -188,7 +209,6 @@ def train_grade_model(
     model = PipelineModel([*preprocessor.stages, forest])
     pre = save_model(PipelineModel(model.stages[:PREPROCESSOR_STAGES]), join(root, "models", "preprocessor"))
     clf = save_model(PipelineModel(model.stages[PREPROCESSOR_STAGES:]), join(root, "models", "classifier"))
-    held_out = labelled.where(F.col("_side") == "test")
     holdout = score(model, held_out).select("sample_id", "quality", "prediction")
     return TrainedClassifier(model, pre, clf, holdout)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,10 +20,25 @@ from refinery.workspace import contains, join
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of a single-file Parquet table ``name`` inside ``folder``."""
+    """Path of the Parquet table ``name`` inside ``folder``: one file, or a folder of files."""
     return join(folder, f"{name}.parquet")
 
 
+def streamed_table_path(folder: str, name: str) -> str:
+    """The same path as a pattern, which file streams accept for a file and for a folder alike."""
+    return join(folder, f"{name}.parque[t]")
+
+
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream has written to ``path`` so far; no rows if it had nothing to write yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder; a declared schema skips footer merging."""
     reader = spark.read

@@ -29,6 +29,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from refinery.sources.tables import read_written
+
 HEADER = StructType([StructField("key", StringType()), StructField("value", BinaryType())])
 
 ENVELOPE_SCHEMA = StructType(
@@ -49,14 +51,12 @@ ENVELOPE_COLUMNS = tuple(f.name for f in ENVELOPE_SCHEMA.fields)
 class Topic:
     """Where a topic lives.
 
-    ``path`` (optionally narrowed by ``file_glob``) names a file topic;
-    ``kafka`` holds Kafka connection options such as
+    ``path`` (which may be a pattern) names a file topic; ``kafka`` holds Kafka connection options such as
     ``{"kafka.bootstrap.servers": ...}`` and makes ``name`` the Kafka topic.
     """
 
     name: str
     path: str | None = None
-    file_glob: str | None = None
     kafka: Mapping[str, str] = field(default_factory=dict)
     max_files_per_trigger: int | None = None
 
@@ -66,6 +66,22 @@ def no_headers() -> Column:
     return F.from_json(F.lit("[]"), ArrayType(HEADER))
 
 
+def origin_headers(partition: Column, offset: Column) -> Column:
+    """Headers that carry a source message's place, which a broker does not keep for messages derived from it."""
+    return F.array(
+        *(
+            F.struct(F.lit(f"source_{name}").alias("key"), F.encode(value.cast("string"), "UTF-8").alias("value"))
+            for name, value in (("partition", partition), ("offset", offset))
+        )
+    )
+
+
+def origin(name: str) -> Column:
+    """``partition`` or ``offset`` of the message that one was derived from, else its own."""
+    carried = F.filter("headers", lambda h: h["key"] == f"source_{name}")
+    return F.coalesce(F.decode(F.get(carried, F.lit(0))["value"], "UTF-8").cast("bigint"), F.col(name))
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         "topic",
@@ -90,10 +106,7 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
             .load()
         )
         return _from_kafka(raw)
-    reader = spark.read.schema(ENVELOPE_SCHEMA)
-    if topic.file_glob:
-        reader = reader.option("pathGlobFilter", topic.file_glob)
-    return reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)
+    return read_written(spark, topic.path, ENVELOPE_SCHEMA)
 
 
 def stream_topic(spark: SparkSession, topic: Topic) -> DataFrame:
@@ -109,8 +122,6 @@ def stream_topic(spark: SparkSession, topic: Topic) -> DataFrame:
         )
         return _from_kafka(raw)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if topic.file_glob:
-        reader = reader.option("pathGlobFilter", topic.file_glob)
     if topic.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", topic.max_files_per_trigger)
     return reader.parquet(topic.path).select(*ENVELOPE_COLUMNS)

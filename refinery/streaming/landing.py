@@ -5,55 +5,53 @@ file sink, whose commit log makes each row land exactly once across
 restarts.
 
 ``stream_segment_summary`` keeps the gold summary current as versions
-arrive.  A stateful operator keyed by customer keeps each customer's latest
-cleaned version in Spark's checkpointed state store and, when a newer
-version arrives, emits a retraction of the old version and an insertion of
-the new one.  Each micro-batch folds those signed rows into per-segment
-sums, so a customer who moves segment leaves the old one.  The sums are
-kept as one small snapshot per committed micro-batch; a replayed batch
-rewrites its own snapshot from the previous one, so results do not depend
-on batch boundaries, arrival order or restarts.
+arrive.  Spark's own aggregation state holds each customer's latest version;
+after each micro-batch the summary over all customers is published anew.  A
+micro-batch reads the state of every customer, so batches should be large.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from refinery.operators.cleaning import clamp_negative, narrow_int
-from refinery.plans.customers import LANDING_SCHEMA, LANDING_TABLE, SILVER_DEFAULTS
-from refinery.sources.tables import read_parquet
-from refinery.streaming.runner import drain
+from refinery.operators.cleaning import fill_defaults, latest_version
+from refinery.operators.summaries import segment_summary
+from refinery.plans.customers import LANDING_SCHEMA, LANDING_TABLE, SILVER_DEFAULTS, VERSION_ORDER, clean_versions
+from refinery.sources.tables import read_written, streamed_table_path
+from refinery.streaming.runner import drain, newest_version, publish_versions
 from refinery.workspace import join, new_workspace
 
-_EPOCH = dt.datetime(1970, 1, 1)
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("city", StringType()),
+        StructField("category", StringType()),
+        StructField("total_customers", LongType()),
+        StructField("average_income", DoubleType()),
+        StructField("avg_satisfaction", DoubleType()),
+    ]
+)
 
 
-def landing_stream(spark: SparkSession, tables: str, files_per_batch: int = 1) -> DataFrame:
-    """The landing table read as a stream of files."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("pathGlobFilter", f"{LANDING_TABLE}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(tables)
-    )
+def landing_stream(spark: SparkSession, tables: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landing table read as a stream of files, all available ones per batch unless limited."""
+    reader = spark.readStream.schema(LANDING_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(streamed_table_path(tables, LANDING_TABLE))
 
 
-def ingest_bronze(stream: DataFrame, bronze: str, checkpoint: str) -> None:
-    """Append the stream to bronze unchanged until the available input is drained."""
+def ingest_bronze(stream: DataFrame, bronze: str, checkpoint: str, trigger: Mapping[str, object] | None = None) -> None:
+    """Append the stream to bronze unchanged."""
     writer = (
         stream.writeStream.format("parquet")
         .option("path", bronze)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    drain(writer, "bronze_ingest")
+    drain(writer, "bronze_ingest", trigger)
 
 
 def bronze_stream_ingest(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
@@ -61,178 +59,24 @@ def bronze_stream_ingest(spark: SparkSession, tables: str, workdir: str | None =
     root = workdir or new_workspace(spark, "bronze_stream")
     bronze = join(root, "bronze")
     ingest_bronze(landing_stream(spark, tables), bronze, join(root, "checkpoints", "bronze"))
-    return read_parquet(spark, bronze, LANDING_SCHEMA)
-
-
-# -- continuously maintained segment summary ----------------------------------
-
-VERSION_SCHEMA = (
-    "user_id long, age int, income double, city string, product_category string, "
-    "satisfaction_score long, lp long, ia long"
-)
-DELTA_SCHEMA = "sign int, " + VERSION_SCHEMA
-
-
-def _micros(col: str):
-    """Microseconds since 1970 of a timestamp without time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(col))
-
-
-def cleaned_versions(stream: DataFrame) -> DataFrame:
-    """Landing rows cleaned as silver does, with sortable version times."""
-    return stream.select(
-        "user_id",
-        narrow_int("age").alias("age"),
-        clamp_negative("income").alias("income"),
-        "city",
-        "product_category",
-        "satisfaction_score",
-        _micros("last_purchase").alias("lp"),
-        _micros("ingested_at").alias("ia"),
-    )
-
-
-_FIELDS = ("user_id", "age", "income", "city", "product_category", "satisfaction_score", "lp", "ia")
-
-
-_WHOLE_NUMBERS = {"user_id", "age", "satisfaction_score", "lp", "ia"}
+    return read_written(spark, bronze, LANDING_SCHEMA)
 
 
-def _normalise(name: str, v):
-    """Python value of one field; pandas turns nulls into NaN, which become None."""
-    if v is None or (isinstance(v, float) and v != v):
-        return None
-    if name in _WHOLE_NUMBERS:
-        return int(v)
-    if name == "income":
-        return float(v)
-    return v
+def maintain_summary(stream: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object] | None = None) -> None:
+    """Publish the segment summary to ``path`` after each micro-batch of landing rows."""
+    customers = latest_version(clean_versions(stream), "user_id", VERSION_ORDER)
+    publish = publish_versions(path)
 
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        publish(segment_summary(fill_defaults(batch, SILVER_DEFAULTS)), batch_id)
 
-def _rank(row: tuple) -> tuple:
-    """Survivor order: later purchase (null earliest), then later arrival, then the rest."""
-    _user, age, income, city, category, score, lp, ia = row
-    return tuple((0, 0) if v is None else (1, v) for v in (lp, ia, age, income, city, category, score))
-
-
-_ORDER = ("lp", "ia", "age", "income", "city", "product_category", "satisfaction_score")
-
-
-def _batch_latest(pdf: pd.DataFrame) -> tuple:
-    """The latest version in one Arrow batch, found by a vectorized sort."""
-    ordered = pdf.sort_values(list(_ORDER), na_position="first", kind="mergesort")
-    values = ordered.iloc[-1]
-    return tuple(_normalise(f, values[f]) for f in _FIELDS)
-
-
-def latest_version_changes(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep a customer's latest version; emit -old/+new when it changes.
-
-    Spark hands a key's new rows over as a stream of Arrow batches, so even
-    a very busy key (a shared guest account) is reduced batch by batch with
-    a vectorized sort and never held in memory at once.
-    """
-    current = tuple(_normalise(f, v) for f, v in zip(_FIELDS, state.get)) if state.exists else None
-    best = current
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        candidate = _batch_latest(pdf)
-        if best is None or _rank(candidate) > _rank(best):
-            best = candidate
-    if best is not None and best != current:
-        state.update(best)
-        out = [(1, *best)] if current is None else [(-1, *current), (1, *best)]
-        yield pd.DataFrame(out, columns=["sign", *_FIELDS])
-
-
-def segment_deltas(versions: DataFrame) -> DataFrame:
-    """Signed per-segment contributions of changed customer versions."""
-    changes = versions.groupBy("user_id").applyInPandasWithState(
-        latest_version_changes,
-        outputStructType=DELTA_SCHEMA,
-        stateStructType=VERSION_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return changes
-
-
-def _fold_deltas(deltas: DataFrame) -> DataFrame:
-    filled = deltas.fillna(SILVER_DEFAULTS)
-    sign = F.col("sign")
-    return filled.groupBy(F.col("city"), F.col("product_category").alias("category")).agg(
-        F.sum(F.when(F.col("user_id").isNotNull(), sign).otherwise(0)).cast("long").alias("customers"),
-        F.sum(F.when(F.col("income").isNotNull(), sign * F.col("income"))).alias("income_sum"),
-        F.sum(F.when(F.col("income").isNotNull(), sign).otherwise(0)).cast("long").alias("income_rows"),
-        F.sum(sign * F.col("satisfaction_score")).cast("long").alias("score_sum"),
-        F.sum(sign).cast("long").alias("rows"),
-    )
-
-
-class SummaryStore:
-    """Per-batch snapshots of segment sums plus a log of committed batches."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self.log = join(root, "committed")
-
-    def _committed(self) -> list:
-        try:
-            return read_parquet(self.spark, self.log).collect()
-        except AnalysisException:
-            return []
-
-    def latest(self, before: int | None = None) -> str | None:
-        rows = [r for r in self._committed() if before is None or r["batch_id"] < before]
-        return max(rows, key=lambda r: r["batch_id"])["path"] if rows else None
-
-    def apply(self, deltas: DataFrame, batch_id: int) -> None:
-        previous = self.latest(before=batch_id)
-        folded = _fold_deltas(deltas)
-        if previous is not None:
-            folded = read_parquet(self.spark, previous).unionByName(folded)
-        keys = ["city", "category"]
-        sums = folded.groupBy(*keys).agg(
-            *[F.sum(c).alias(c) for c in ("customers", "income_sum", "income_rows", "score_sum", "rows")]
-        ).where(F.col("rows") > 0)
-        target = join(self.root, "snapshots", f"batch={batch_id}")
-        sums.coalesce(1).write.mode("overwrite").parquet(target)
-        record = self.spark.createDataFrame([(batch_id, target)], "batch_id long, path string")
-        record.write.mode("append").parquet(self.log)
-
-    def summary(self) -> DataFrame:
-        path = self.latest()
-        if path is None:
-            return self.spark.createDataFrame(
-                [], "city string, category string, total_customers long, average_income double, "
-                "avg_satisfaction double"
-            )
-        sums = read_parquet(self.spark, path)
-        return sums.select(
-            "city",
-            "category",
-            F.col("customers").alias("total_customers"),
-            F.when(F.col("income_rows") > 0, F.col("income_sum") / F.col("income_rows")).alias("average_income"),
-            (F.col("score_sum") / F.col("rows")).alias("avg_satisfaction"),
-        )
-
-
-def maintain_summary(stream: DataFrame, store: SummaryStore, checkpoint: str) -> None:
-    """Run the summary stream over the available input."""
-    deltas = segment_deltas(cleaned_versions(stream))
-    writer = deltas.writeStream.foreachBatch(lambda df, batch_id: store.apply(df, batch_id)).option(
-        "checkpointLocation", checkpoint
-    )
-    drain(writer, "segment_summary")
+    writer = customers.writeStream.outputMode("complete").foreachBatch(summarise).option("checkpointLocation", checkpoint)
+    drain(writer, "segment_summary", trigger)
 
 
 def stream_segment_summary(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """The gold segment summary maintained from the landing stream."""
     root = workdir or new_workspace(spark, "segment_stream")
-    store = SummaryStore(spark, join(root, "summary"))
-    maintain_summary(landing_stream(spark, tables), store, join(root, "checkpoints", "summary"))
-    return store.summary()
+    path = join(root, "summary")
+    maintain_summary(landing_stream(spark, tables), path, join(root, "checkpoints", "summary"))
+    return newest_version(spark, path, SUMMARY_SCHEMA)

@@ -1,37 +1,60 @@
-"""Running streaming queries to completion over the data available now.
+"""Running streaming queries, over the data available now or without end.
 
 Jobs here are ordinary Structured Streaming queries with a checkpoint
-location.  ``drain`` runs one with ``trigger(availableNow=True)``: it
-processes everything present at start, in as many micro-batches as the
-source's rate limits give, then stops.  Run again with the same checkpoint,
-it resumes after the last committed batch, which is how a stopped job
-restarts without losing or repeating input.
+location.  By default ``drain`` runs one with ``trigger(availableNow=True)``:
+it processes everything present at start and stops.  Run again with the same
+checkpoint, it resumes after the last committed batch.  With a trigger such
+as ``{"processingTime": "10 seconds"}`` the query keeps running instead.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
-# Seconds to wait for a drained query before giving up.
-DEFAULT_TIMEOUT = 1800
+from refinery.sources.tables import read_written
+from refinery.workspace import join
 
 
-def drain(writer: DataStreamWriter, name: str, timeout: int = DEFAULT_TIMEOUT) -> None:
-    """Start ``writer`` over the available input and wait until it stops.
+def drain(writer: DataStreamWriter, name: str, trigger: Mapping[str, object] | None = None) -> StreamingQuery:
+    """Start ``writer`` and wait until the available input is used up.
 
-    Query names carry a random suffix so that jobs can run side by side in
-    one session.
+    With a ``trigger`` the running query is returned at once; the caller
+    stops it.  Query names carry a random suffix so that jobs can run side by
+    side in one session.
     """
-    query = writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}").trigger(availableNow=True).start()
+    named = writer.queryName(f"{name}_{uuid.uuid4().hex[:8]}")
+    if trigger is not None:
+        return named.trigger(**trigger).start()
+    query = named.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout)
+        query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    if not finished:
-        raise TimeoutError(f"streaming query {name} did not finish within {timeout} s")
-    error = query.exception()
-    if error is not None:
-        raise error
+    return query
+
+
+def publish_versions(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes each batch as a complete new version of a small table.
+
+    Every version has a folder of its own, so readers never meet a
+    half-written table, and a repeated batch rewrites only its own version.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.coalesce(1).write.mode("overwrite").parquet(join(path, f"version={batch_id}"))
+
+    return publish
+
+
+def newest_version(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows published last."""
+    versions = read_written(spark, path, StructType([*schema.fields]).add("version", LongType()))
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).drop("version")

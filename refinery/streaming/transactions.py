@@ -21,7 +21,7 @@ from refinery.plans.transactions import (
     apply_features,
     read_transfers,
 )
-from refinery.sources.tables import read_parquet
+from refinery.sources.tables import read_parquet, streamed_table_path
 from refinery.streaming.runner import drain
 from refinery.workspace import join, new_workspace
 
@@ -49,12 +49,8 @@ def load_parameters(spark: SparkSession, path: str) -> tuple[list[str], RobustSc
 
 
 def transfers_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return (
-        spark.readStream.schema(TRANSFERS_SCHEMA)
-        .option("pathGlobFilter", f"{TRANSFERS_TABLE}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(tables)
-    )
+    """The transfer log read as a stream of files."""
+    return spark.readStream.schema(TRANSFERS_SCHEMA).parquet(streamed_table_path(tables, TRANSFERS_TABLE))
 
 
 def run_feature_stream(stream: DataFrame, params: str, out: str, checkpoint: str) -> None:

@@ -11,10 +11,12 @@ Messages derived from a raw message carry its partition and offset.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from refinery.functions.wine import MEASUREMENT_COLUMNS, MEASUREMENTS
 from refinery.operators import messages as msg
@@ -28,10 +30,11 @@ from refinery.plans.wine import (
     raw_topic,
     read_samples,
     train_grade_model,
+    train_preprocessor,
 )
-from refinery.sources.tables import read_parquet
-from refinery.sources.topics import Topic, envelope, publish_stream, read_topic, stream_topic
-from refinery.streaming.runner import drain
+from refinery.sources.tables import read_written
+from refinery.sources.topics import ENVELOPE_SCHEMA, Topic, envelope, origin, origin_headers, publish_stream, read_topic, stream_topic
+from refinery.streaming.runner import drain, newest_version, publish_versions
 from refinery.workspace import join, new_workspace
 
 RAW_STRUCT = StructType([StructField(member, DoubleType()) for _, member in MEASUREMENTS])
@@ -40,6 +43,24 @@ MODEL_INPUT_SCHEMA = StructType(
 )
 RESULT_SCHEMA = StructType([StructField("quality", IntegerType()), StructField("raw", RAW_STRUCT)])
 IDENTITY = ("topic", "partition", "offset")
+COUNT_SCHEMA = StructType([StructField("grade", StringType()), StructField("messages", LongType())])
+FEED_SCHEMA = StructType(
+    [StructField("topic", StringType()), StructField("partition", IntegerType()), StructField("offset", LongType())]
+    + [StructField(c, DoubleType()) for c in MEASUREMENT_COLUMNS]
+    + [StructField("quality", StringType())]
+)
+REASON_SCHEMA = StructType([StructField("reason", StringType()), StructField("messages", LongType())])
+
+
+def _derived() -> dict[str, F.Column]:
+    """Envelope fields that tie a message to the raw message it derives from."""
+    place = {"partition": F.col("partition"), "offset": F.col("offset")}
+    return place | {"headers": origin_headers(**place)}
+
+
+def _origin(source_topic: str) -> list[F.Column]:
+    partition = origin("partition").cast("int").alias("partition")
+    return [F.lit(source_topic).alias("topic"), partition, origin("offset").alias("offset")]
 
 
 def _raw_struct() -> F.Column:
@@ -65,7 +86,7 @@ def preprocess(decoded: DataFrame, preprocessor) -> DataFrame:
 def model_input_messages(preprocessed: DataFrame) -> DataFrame:
     value = _json_bytes(F.struct(_raw_struct().alias("raw"), F.col("data")))
     return preprocessed.select(
-        *envelope(MODEL_INPUT_TOPIC, F.lit("processed"), value, partition=F.col("partition"), offset=F.col("offset"))
+        *envelope(MODEL_INPUT_TOPIC, F.lit("processed"), value, **_derived())
     )
 
 
@@ -78,31 +99,40 @@ def classify(model_input: DataFrame, classifier) -> DataFrame:
 def result_messages(scored: DataFrame) -> DataFrame:
     value = _json_bytes(F.struct(F.col("quality"), _raw_struct().alias("raw")))
     return scored.select(
-        *envelope(RESULT_TOPIC, F.lit("result"), value, partition=F.col("partition"), offset=F.col("offset"))
+        *envelope(RESULT_TOPIC, F.lit("result"), value, **_derived())
     )
 
 
 def decode_model_input(messages: DataFrame, source_topic: str = RAW_TOPIC) -> DataFrame:
     body = F.from_json(F.decode("value", "UTF-8"), MODEL_INPUT_SCHEMA).alias("m")
-    return messages.select(F.lit(source_topic).alias("topic"), "partition", "offset", body).select(
+    return messages.select(*_origin(source_topic), body).select(
         *IDENTITY, *_raw_columns("m.raw"), F.col("m.data").alias("data")
     )
 
 
 def decode_results(messages: DataFrame, source_topic: str = RAW_TOPIC) -> DataFrame:
     body = F.from_json(F.decode("value", "UTF-8"), RESULT_SCHEMA).alias("r")
-    return messages.select(F.lit(source_topic).alias("topic"), "partition", "offset", body).select(
+    return messages.select(*_origin(source_topic), body).select(
         *IDENTITY, *_raw_columns("r.raw"), F.col("r.quality").alias("quality")
     )
 
 
 class Workspace:
-    """Topic, table and checkpoint locations of one streaming run."""
+    """Topics, tables and checkpoints of one streaming run.
 
-    def __init__(self, root: str):
-        self.root = root
+    With ``kafka`` connection options the topics are Kafka topics.  With a
+    ``trigger`` the streams keep running instead of stopping when the
+    available input is used up.
+    """
+
+    def __init__(
+        self, root: str, kafka: Mapping[str, str] | None = None, trigger: Mapping[str, object] | None = None
+    ):
+        self.root, self.kafka, self.trigger = root, kafka, trigger
 
     def topic(self, name: str) -> Topic:
+        if self.kafka:
+            return Topic(name, kafka=self.kafka)
         return Topic(name, path=join(self.root, "topics", name))
 
     def table(self, name: str) -> str:
@@ -116,7 +146,7 @@ def run_preprocessing(spark: SparkSession, source: Topic, preprocessor, ws: Work
     """Raw topic -> valid messages -> preprocessor -> ``model_input`` topic."""
     decoded = msg.decode_raw(stream_topic(spark, source))
     out = ws.topic(MODEL_INPUT_TOPIC)
-    drain(publish_stream(model_input_messages(preprocess(decoded, preprocessor)), out, ws.checkpoint("preprocess")), "preprocess")
+    drain(publish_stream(model_input_messages(preprocess(decoded, preprocessor)), out, ws.checkpoint("preprocess")), "preprocess", ws.trigger)
     return out
 
 
@@ -130,7 +160,18 @@ def run_quarantine(spark: SparkSession, source: Topic, ws: Workspace) -> str:
         .option("checkpointLocation", ws.checkpoint("quarantine"))
         .outputMode("append")
     )
-    drain(writer, "quarantine")
+    drain(writer, "quarantine", ws.trigger)
+    return path
+
+
+def run_reason_counts(spark: SparkSession, source: Topic, ws: Workspace) -> str:
+    """Raw topic -> running count of rejected messages per reason, republished after each batch."""
+    counts = msg.reject_raw(stream_topic(spark, source)).groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    path = ws.table("reason_counts")
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(path)).option(
+        "checkpointLocation", ws.checkpoint("reason_counts")
+    )
+    drain(writer, "reason_counts", ws.trigger)
     return path
 
 
@@ -138,7 +179,7 @@ def run_scoring(spark: SparkSession, source: Topic, classifier, ws: Workspace) -
     """``model_input`` topic -> classifier -> ``wine_quality`` topic."""
     inputs = decode_model_input(stream_topic(spark, source))
     out = ws.topic(RESULT_TOPIC)
-    drain(publish_stream(result_messages(classify(inputs, classifier)), out, ws.checkpoint("score")), "score")
+    drain(publish_stream(result_messages(classify(inputs, classifier)), out, ws.checkpoint("score")), "score", ws.trigger)
     return out
 
 
@@ -147,7 +188,7 @@ def run_direct_scoring(spark: SparkSession, source: Topic, model, ws: Workspace)
     decoded = msg.decode_raw(stream_topic(spark, source))
     scored = model.transform(decoded).withColumn("quality", F.col("_prediction").cast("int"))
     out = ws.topic(RESULT_TOPIC)
-    drain(publish_stream(result_messages(scored), out, ws.checkpoint("score")), "score")
+    drain(publish_stream(result_messages(scored), out, ws.checkpoint("score")), "score", ws.trigger)
     return out
 
 
@@ -156,15 +197,10 @@ def run_grade_counts(spark: SparkSession, source: Topic, ws: Workspace) -> str:
     counted = msg.counted_grades(msg.assess_graded(stream_topic(spark, source)))
     counts = counted.groupBy("grade").agg(F.count(F.lit(1)).alias("messages"))
     path = ws.table("grade_counts")
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the full counts, so overwriting is idempotent.
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
-
-    writer = counts.writeStream.outputMode("complete").foreachBatch(replace).option(
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish_versions(path)).option(
         "checkpointLocation", ws.checkpoint("grade_counts")
     )
-    drain(writer, "grade_counts")
+    drain(writer, "grade_counts", ws.trigger)
     return path
 
 
@@ -178,7 +214,7 @@ def run_good_feed(spark: SparkSession, source: Topic, ws: Workspace) -> str:
         .option("checkpointLocation", ws.checkpoint("good_feed"))
         .outputMode("append")
     )
-    drain(writer, "good_feed")
+    drain(writer, "good_feed", ws.trigger)
     return path
 
 
@@ -201,14 +237,14 @@ def stream_topic_read(spark: SparkSession, tables: str, workdir: str | None = No
         .outputMode("append")
     )
     drain(writer, "topic_read")
-    return read_parquet(spark, path)
+    return read_written(spark, path, ENVELOPE_SCHEMA)
 
 
 def stream_preprocess(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Valid raw messages with their projected features, via the ``model_input`` topic."""
     ws = Workspace(workdir or new_workspace(spark, "stream_preprocess"))
-    trained = _train(spark, tables, ws)
-    topic = run_preprocessing(spark, raw_topic(tables), load_model(trained.preprocessor_path), ws)
+    preprocessor = train_preprocessor(read_samples(spark, tables), join(ws.root, "training"))
+    topic = run_preprocessing(spark, raw_topic(tables), load_model(preprocessor), ws)
     return decode_model_input(read_topic(spark, topic))
 
 
@@ -224,13 +260,19 @@ def stream_score(spark: SparkSession, tables: str, workdir: str | None = None) -
 def stream_grade_counts(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """All-time count of graded messages per grade name."""
     ws = Workspace(workdir or new_workspace(spark, "grade_counts"))
-    return read_parquet(spark, run_grade_counts(spark, graded_topic(tables), ws))
+    return newest_version(spark, run_grade_counts(spark, graded_topic(tables), ws), COUNT_SCHEMA)
+
+
+def quarantine_reason_counts(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """All-time count of quarantined raw messages per reason."""
+    ws = Workspace(workdir or new_workspace(spark, "reason_counts"))
+    return newest_version(spark, run_reason_counts(spark, raw_topic(tables), ws), REASON_SCHEMA)
 
 
 def stream_good_feed(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Feed of graded messages rated good or better with their measurements."""
     ws = Workspace(workdir or new_workspace(spark, "good_feed"))
-    return read_parquet(spark, run_good_feed(spark, graded_topic(tables), ws))
+    return read_written(spark, run_good_feed(spark, graded_topic(tables), ws), FEED_SCHEMA)
 
 
 def stream_inference(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
@@ -242,4 +284,4 @@ def stream_inference(spark: SparkSession, tables: str, workdir: str | None = Non
     run_quarantine(spark, source, ws)
     results = run_scoring(spark, model_input, load_model(trained.classifier_path), ws)
     run_good_feed(spark, results, ws)
-    return read_parquet(spark, run_grade_counts(spark, results, ws))
+    return newest_version(spark, run_grade_counts(spark, results, ws), COUNT_SCHEMA)

@@ -34,6 +34,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself, which all sessions share; else this session's own."""
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir") or checkpoint_root(spark)
+
+
 def new_workspace(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job``."""
     return join(checkpoint_root(spark), "refinery", f"{job}-{uuid.uuid4().hex[:12]}")

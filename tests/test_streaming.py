@@ -60,14 +60,14 @@ def test_segment_summary_stream_equals_batch_gold(spark, small_tables, workdir):
     incoming = os.path.join(workdir, "incoming")
     paths = _split_table(source, incoming + "-all", "landing", 4)
     os.makedirs(incoming)
-    store = landing.SummaryStore(spark, os.path.join(workdir, "summary"))
+    summary = os.path.join(workdir, "summary")
     ckpt = os.path.join(workdir, "ckpt")
     for batch in (paths[:2], paths[2:]):
         for p in batch:
             os.link(p, os.path.join(incoming, os.path.basename(p)))
-        landing.maintain_summary(_landing_stream(spark, incoming), store, ckpt)
+        landing.maintain_summary(_landing_stream(spark, incoming), summary, ckpt)
     expected = customers.medallion_gold(spark, small_tables, os.path.join(workdir, "batch")).collect()
-    assert_same_rows(store.summary().collect(), expected)
+    assert_same_rows(runner.newest_version(spark, summary, landing.SUMMARY_SCHEMA).collect(), expected)
 
 
 def test_grade_counts_stream_survives_restart(spark, small_tables, workdir):
@@ -82,7 +82,7 @@ def test_grade_counts_stream_survives_restart(spark, small_tables, workdir):
         out = wine_streams.run_grade_counts(spark, topic, ws)
     batch = messages.counted_grades(messages.assess_graded(spark.read.parquet(source)))
     expected = batch.groupBy("grade").agg(F.count(F.lit(1)).alias("messages")).collect()
-    assert_same_rows(spark.read.parquet(out).collect(), expected)
+    assert_same_rows(runner.newest_version(spark, out, wine_streams.COUNT_SCHEMA).collect(), expected)
 
 
 def test_topic_read_resumes_without_repeats(spark, small_tables, workdir):
