@@ -390,6 +390,11 @@ class RegressorRun:
     predictions: DataFrame
 
 
+def runs_table(spark: SparkSession) -> str:
+    """Where the records of all training runs are kept."""
+    return join(lasting_root(spark), "refinery", "runs", EXPERIMENT)
+
+
 def train_and_record(
     spark: SparkSession,
     gold: DataFrame,
@@ -413,7 +418,7 @@ def train_and_record(
     model = fit_income_model(gold, num_trees=num_trees, max_depth=max_depth, seed=seed)
     model_path = save_model(model, join(root, "models", run_id))
     predictions = model.transform(training).select(*SCORED_COLUMNS)
-    runs_path = runs_path or join(lasting_root(spark), "refinery", "runs", EXPERIMENT)
+    runs_path = runs_path or runs_table(spark)
     record = regression_metrics(predictions, REGRESSOR_LABEL, "prediction").select(
         F.lit(EXPERIMENT).alias("experiment"),
         F.lit(run_id).alias("run_id"),
