@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -122,8 +122,8 @@ def read_landing(spark: SparkSession, tables: str) -> DataFrame:
     return read_parquet(spark, table_path(tables, LANDING_TABLE), LANDING_SCHEMA)
 
 
-def clean_versions(df: DataFrame) -> DataFrame:
-    """Type, clamp and date each landing row; keeps the ordering columns."""
+def clean_versions(df: DataFrame, *also: str) -> DataFrame:
+    """Type, clamp and date each landing row; keeps the ordering columns, and others if asked to."""
     return df.select(
         "user_id",
         narrow_int("age").alias("age"),
@@ -133,6 +133,7 @@ def clean_versions(df: DataFrame) -> DataFrame:
         "satisfaction_score",
         calendar_date("last_purchase").alias("purchase_date"),
         *VERSION_ORDER,
+        *also,
     )
 
 
@@ -274,6 +275,30 @@ def late_version_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def customer_version_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version silver ever held, with the period in which it was the customer's latest.
+
+    A version enters when no newer one of its customer had landed before it.
+    Deciding that is spread over a customer's arrival times; only entries,
+    few of which a customer with unrelated values has, are put in order.
+    """
+    customer = F.coalesce(F.col("user_id").cast("string"), F.lit("none"))
+    earliest = F.lit("0001-01-01").cast("timestamp_ntz")
+    landed = (
+        read_landing(spark, tables)
+        .withColumn("customer", customer)
+        .withColumn("newest", F.coalesce("last_purchase", earliest))
+        .dropDuplicates(["customer", "ingested_at"])
+    )
+    entries = late_versions(landed, "customer", "ingested_at", "newest").where(~F.col("late"))
+    following = F.lead("ingested_at").over(Window.partitionBy("customer").orderBy("ingested_at"))
+    periods = entries.withColumn("valid_to", following)
+    cleaned = clean_versions(periods, "valid_to")
+    return fill_defaults(cleaned, SILVER_DEFAULTS).select(
+        *SILVER_COLUMNS, F.col("ingested_at").alias("valid_from"), "valid_to"
+    )
+
+
 def segment_distinct_users_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct customers per landed city and category, values as landed."""
     landing = read_landing(spark, tables)
@@ -547,6 +572,19 @@ SELECT CAST(ingested_at AS DATE) AS ingest_date, count(*) AS versions,
        count(*) FILTER (WHERE late) AS late_versions
 FROM flagged GROUP BY 1"""
 
+CUSTOMER_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT DISTINCT * FROM customer_landing), entered AS (
+  SELECT *, max(coalesce(last_purchase, TIMESTAMP '0001-01-01')) OVER (
+           PARTITION BY user_id ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM v
+  QUALIFY prior IS NULL OR prior <= coalesce(last_purchase, TIMESTAMP '0001-01-01')
+)
+SELECT user_id, CAST(age AS INTEGER) AS age, CASE WHEN income < 0 THEN 0.0 ELSE income END AS income, city,
+       coalesce(product_category, 'Unknown') AS product_category,
+       coalesce(satisfaction_score, 3) AS satisfaction_score, CAST(last_purchase AS DATE) AS purchase_date,
+       ingested_at AS valid_from, lead(ingested_at) OVER (PARTITION BY user_id ORDER BY ingested_at) AS valid_to
+FROM entered"""
+
 SEGMENT_STRING_INDEX_SQL = f"""
 WITH {_SILVER_CTE}, gold AS (
   SELECT city, product_category AS category FROM silver GROUP BY 1, 2

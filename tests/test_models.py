@@ -69,14 +69,14 @@ def test_classifier_beats_majority_and_halves_match_whole(spark, tables, workdir
 def test_regressor_properties(spark, tables, workdir):
     layers = customers.refine_all(spark, tables, workdir)
     gold = customers.read_layer(spark, layers.gold_clustered)
-    first = customers.train_and_record(spark, gold, workdir)
+    first = customers.train_and_record(spark, gold, workdir, runs_path=workdir + "/runs")
     scored = first.predictions.collect()
     labels = [r["average_income"] for r in scored]
     assert all(min(labels) <= r["prediction"] <= max(labels) for r in scored)
     reloaded = customers.load_model(first.model_path).transform(customers.regressor_training_rows(gold))
     again = {(r["city"], r["category"]): r["prediction"] for r in reloaded.collect()}
     assert again == {(r["city"], r["category"]): r["prediction"] for r in scored}
-    second = customers.train_and_record(spark, gold, workdir)
+    second = customers.train_and_record(spark, gold, workdir, runs_path=workdir + "/runs")
     assert {(r["city"], r["category"]): r["prediction"] for r in second.predictions.collect()} == again
     runs = spark.read.parquet(first.runs_path).collect()
     assert len({r["run_id"] for r in runs}) == 2

@@ -19,6 +19,8 @@ CASES = [
     (customers.duplicate_user_versions, customers.DUPLICATE_USER_VERSIONS_SQL),
     (customers.late_version_counts, customers.LATE_VERSION_COUNTS_SQL),
     (customers.segment_string_index, customers.SEGMENT_STRING_INDEX_SQL),
+    (customers.customer_version_history, customers.CUSTOMER_VERSION_HISTORY_SQL),
+    (transactions.receiver_recent_activity, transactions.RECEIVER_RECENT_ACTIVITY_SQL),
     (landing_streams.bronze_stream_ingest, customers.BRONZE_COPY_SQL),
     (landing_streams.stream_segment_summary, customers.GOLD_SEGMENT_SUMMARY_SQL),
     (transactions.transaction_type_vocabulary, transactions.TYPE_VOCABULARY_SQL),
@@ -45,6 +47,8 @@ def test_matches_equivalent_sql(spark, tables, job, sql):
 
 
 ODD_CASES = [
+    (customers.customer_version_history, customers.CUSTOMER_VERSION_HISTORY_SQL),
+    (transactions.receiver_recent_activity, transactions.RECEIVER_RECENT_ACTIVITY_SQL),
     (customers.silver_clean, customers.SILVER_CUSTOMERS_SQL),
     (customers.medallion_gold, customers.GOLD_SEGMENT_SUMMARY_SQL),
     (customers.silver_change_counts, customers.SILVER_CHANGE_COUNTS_SQL),
