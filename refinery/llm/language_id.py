@@ -43,7 +43,7 @@ class LanguageModel:
         found = letters(texts)
         lettered = np.bincount(found.row[found.hashes > 1], minlength=found.rows) > 0
         if self.model is None:
-            return [UNKNOWN] * found.rows, np.zeros(found.rows), np.zeros(found.rows, bool)
+            return [UNKNOWN] * found.rows, np.zeros(found.rows), lettered
         means = self.model.score(found)
         best = means.argmax(axis=1)
         lead = means.max(axis=1)
@@ -87,7 +87,9 @@ def predict_languages(
     """``(id_col, lang_pred, score, accepted)`` for each row.
 
     A null text, or one without any letter, is ``und`` with score 0 and not
-    accepted.  Ids may be null or repeat; other columns are ignored.
+    accepted.  If no language was learned, every text is ``und`` with score 0,
+    and accepted if it has a letter.  Ids may be null or repeat; other columns
+    are ignored.
     """
     shared = Shared(docs.sparkSession, model)
 

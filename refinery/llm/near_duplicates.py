@@ -223,7 +223,7 @@ def near_duplicates(
             F.col("id").alias(id_col),
             "n_shingles",
             F.coalesce("root", "node").alias("component_id"),
-            (F.col("id") == F.coalesce("root", "node")).alias("kept"),
+            F.col("id").eqNullSafe(F.coalesce("root", "node")).alias("kept"),
         )
     )
 
