@@ -5,11 +5,13 @@ sets are similar enough agree in at least ``MATCHES`` of the ``COORDINATES``
 (a pair at similarity 0.8 misses that about once in 100,000 times), so
 
 * a document with fewer coordinates that anyone shares is skipped, and
-* the others are looked up under their rarest coordinates alone: of any
+* the others are posted under their rarest coordinates alone: of any
   ``COORDINATES - MATCHES + 1`` coordinates, such a pair shares at least one.
 
-Documents that meet there form a candidate cluster, in which links are
-confirmed on the full shingle sets.  Copies with equal sets count once.
+Documents that meet in a posting list are merged if enough of their
+coordinates agree; pairs that are merged already are skipped.  In the
+clusters this gives, links are confirmed on the full shingle sets.  Copies
+with equal sets count once.
 """
 
 from __future__ import annotations
@@ -18,20 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.components import connected_components
 from refinery.llm.storage import Scratch, bit_filter, hash_of, passes
-from refinery.llm.text import mix, runs, shingles, slices, SPACED
+from refinery.llm.text import mix, runs, shingles, slices, SPACED, utf8
 from refinery.sources.tables import read_parquet, table_path
 
 COORDINATES = 64
 MATCHES = 36
-#: Most documents, and shingles, that one side of a comparison holds on average.
+#: Most postings, or documents and shingles, that one side of a comparison holds on average.
+BLOCK_POSTINGS = 4_000
 BLOCK_DOCUMENTS = 1_000
 BLOCK_SHINGLES = 1_000_000
-_SIGNATURE = "id long, n_shingles long, set_a long, set_b long, keys array<long>"
+_SIGNATURE = "id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch binary"
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
@@ -40,6 +43,12 @@ def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
 
 
+def _sketches(keys: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """One byte of every coordinate, as a binary column: enough to count how many agree."""
+    bounds = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32) * np.int32(COORDINATES)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(bounds), pa.py_buffer(keys.astype(np.uint8))])
+
+
 def _signatures(shingle: int):
     salts = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64))
 
@@ -66,8 +75,9 @@ def _signatures(shingle: int):
                         pa.array(sums[0].view(np.int64)),
                         pa.array(sums[1].view(np.int64)),
                         _lists(keys.reshape(-1), np.repeat(filled, COORDINATES), n),
+                        _sketches(keys, filled, n),
                     ],
-                    names=["id", "n_shingles", "set_a", "set_b", "keys"],
+                    names=["id", "n_shingles", "set_a", "set_b", "keys", "sketch"],
                 )
 
     return sign
@@ -139,35 +149,66 @@ def _confirmed(percent: int):
     return confirm
 
 
+def _merged(group: pa.Table) -> pa.Table:
+    """Pairs from the posting lists of a group whose coordinates agree often enough.
+
+    Lists are compared at growing distances, all of them at once.  A pair that
+    earlier ones connect is left out, so a list of ``n`` copies gives some
+    ``n log n`` pairs.
+    """
+    group = group.sort_by("cluster").combine_chunks()
+    lists = runs(group["cluster"].to_numpy())
+    ids, document = np.unique(group["id"].to_numpy(), return_inverse=True)
+    sketch = utf8(group["sketch"].chunk(0))[0].reshape(-1, COORDINATES)
+    end = np.repeat(np.r_[lists[1:], len(document)], np.diff(np.r_[lists, len(document)]))
+    label = np.arange(len(ids))
+    first, distance, pairs = np.arange(len(document)), 1, [np.empty((2, 0), np.int64)]
+    while len(first := first[first + distance < end[first]]):
+        a = first[label[document[first]] != label[document[first + distance]]]
+        a = a[(sketch[a] == sketch[a + distance]).sum(axis=1) >= MATCHES]
+        pair = np.stack([document[a], document[a + distance]])
+        least = label[pair].min(axis=0)
+        for side in pair:
+            np.minimum.at(label, side, least)
+        label = label[label]
+        pairs.append(pair)
+        distance += 1
+    a, b = ids[np.concatenate(pairs, axis=1)]
+    return pa.table({"a": a, "b": b})
+
+
 def _candidate_clusters(signatures: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(id, cluster)`` of documents that meet another one under their rarest coordinates."""
+    """``(id, cluster)`` of documents connected by pairs with at least ``MATCHES`` equal coordinates."""
     posted = signatures.select("id", F.explode("keys").alias("key"))
-    shared = posted.groupBy("key").agg(F.count("*").alias("df"), F.min("id").alias("hub")).where("df > 1")
-    prefix = F.slice(F.array_sort("posts"), 1, F.size("posts") - (MATCHES - 1))
-    met = (
+    shared = posted.groupBy("key").agg(F.count("*").alias("df")).where("df > 1")
+    rarest = F.slice(F.array_sort("posts"), 1, F.size("posts") - (MATCHES - 1))
+    prefixes = scratch.keep(
         posted.join(shared, "key")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("df", "key", "hub")).alias("posts"))
+        .agg(F.collect_list(F.struct("df", "key")).alias("posts"))
         .where(F.size("posts") >= MATCHES)
-        .select(F.col("id").alias("a"), F.explode(F.array_distinct(F.transform(prefix, lambda p: p["hub"]))).alias("b"))
+        .select("id", rarest["key"].alias("keys"))
+        .join(signatures.select("id", "sketch"), "id")
     )
+    postings = prefixes.select("id", "sketch", F.explode("keys").alias("cluster"))
+    met = _comparisons(postings, F.lit(1 / BLOCK_POSTINGS)).groupBy("task").applyInArrow(_merged, "a long, b long")
     roots = scratch.keep(connected_components(met, scratch))
     return roots.select(F.col("node").alias("id"), F.col("root").alias("cluster")).unionByName(
         roots.select(F.col("root").alias("id"), F.col("root").alias("cluster")).distinct()
     )
 
 
-def _comparisons(members: DataFrame) -> DataFrame:
-    """``(id, cluster, task)``: which documents are compared together.
+def _comparisons(members: DataFrame, load: Column) -> DataFrame:
+    """``members`` with ``task``: which rows of a ``cluster`` are compared together.
 
-    Small clusters share a task.  A large one is dealt into blocks, and every
-    two blocks meet in one task, so no task holds a cluster of any size.
+    ``load`` is the share of a block that a row fills.  Small clusters share a
+    task.  A large one is dealt into blocks, and every two blocks meet in one
+    task, so no task holds a cluster of any size.  Rows alone in their cluster
+    are left out.
     """
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("total") / BLOCK_SHINGLES)).cast("int")
-    sizes = sizes.withColumn("blocks", blocks)
-    whole = sizes.where("blocks <= 2").agg(F.sum("n"), F.sum("total")).first()
-    packs = 1 + max((whole[0] or 0) // BLOCK_DOCUMENTS, (whole[1] or 0) // BLOCK_SHINGLES)
+    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(load).alias("load")).where("n > 1")
+    sizes = sizes.select("cluster", "load", F.ceil("load").cast("int").alias("blocks"))
+    packs = 1 + int(sizes.where("blocks <= 2").agg(F.sum("load")).first()[0] or 0)
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     pair = F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
@@ -178,7 +219,7 @@ def _comparisons(members: DataFrame) -> DataFrame:
     tasks = F.when(F.col("blocks") <= 2, F.array(F.pmod(F.xxhash64("cluster"), F.lit(packs)))).otherwise(
         F.array_compact(pair)
     )
-    return members.join(sizes, "cluster").select("id", "cluster", F.explode(tasks).alias("task"))
+    return members.join(sizes, "cluster").select(*members.columns, F.explode(tasks).alias("task"))
 
 
 def near_duplicates(
@@ -202,7 +243,8 @@ def near_duplicates(
     leaders = signed.join(same.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     clusters = _candidate_clusters(leaders, scratch)
     members = scratch.keep(clusters.join(signed.select("id", "n_shingles").dropDuplicates(["id"]), "id"))
-    tasks = scratch.keep(_comparisons(members))
+    load = F.lit(1 / BLOCK_DOCUMENTS) + F.col("n_shingles") / BLOCK_SHINGLES
+    tasks = scratch.keep(_comparisons(members, load).drop("n_shingles"))
     wanted = bit_filter(members.select(hash_of("id").alias("hash")), "hash")
     full = texts.withColumn("hash", hash_of("id")).mapInArrow(
         _shingle_sets(shingle, wanted), "id long, shingles array<long>"

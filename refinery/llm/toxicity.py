@@ -35,8 +35,6 @@ def _words(texts: pa.Array) -> Words:
     return words(texts, ALNUM)
 
 
-
-
 class ToxicityModel:
     """Both language models and the line that separates their differences."""
 

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 
 from refinery.llm import exact_duplicates, mixing, near_duplicates, sharding
+from refinery.llm.storage import Scratch
 
 DOCS = "doc_id long, text string, source string, id string, size long"
 
@@ -63,9 +64,20 @@ def test_large_clusters_are_compared_in_blocks(spark, rows, monkeypatch):
     docs = spark.createDataFrame(rows, DOCS)
     whole = {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()}
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(near_duplicates, "BLOCK_POSTINGS", 5)
     assert {tuple(r) for r in near_duplicates.near_duplicates(docs).collect()} == whole
 
 
+def test_documents_that_only_share_a_passage_are_not_merged(spark):
+    """Made-up texts, each half a common passage: they meet under its coordinates, which are too few."""
+    passage = " ".join(f"p{k}" for k in range(60))
+    texts = [(k, passage + " " + " ".join(f"d{k}x{j}" for j in range(60))) for k in range(80)]
+    docs = spark.createDataFrame([*texts, (90, texts[7][1] + " end")], "doc_id long, text string")
+    signed = docs.selectExpr("doc_id AS id", "text").mapInArrow(near_duplicates._signatures(5), near_duplicates._SIGNATURE)
+    clusters = near_duplicates._candidate_clusters(signed, Scratch(spark, "test"))
+    assert {tuple(r) for r in clusters.collect()} == {(7, 7), (90, 7)}
+
+
 def test_exact_duplicates_keep_the_longest_copy(spark, rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
