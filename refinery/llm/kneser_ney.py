@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.storage import Scratch
-from refinery.llm.text import gram_hash, slices, with_starts, Words
+from refinery.llm.text import gram_hash, mix, slices, with_starts, Words
 
 
 #: Taken off every count; its sum goes to the next lower order.
@@ -101,7 +101,7 @@ def bounded_sample(labelled: DataFrame, label: str, id_col: str, most: int) -> D
 
 
 def _types(reader: Reader, order: int):
-    """Distinct n-grams of each batch and label, with their context, suffix and count."""
+    """Distinct n-grams of each batch and label, with their context, suffix, count and number of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,31 +109,49 @@ def _types(reader: Reader, order: int):
             for a, b in slices(batch.column(1)):
                 padded = with_starts(reader(batch.column(1)[a:b]), order - 1)
                 label = batch.column(0)[a:b].to_numpy(zero_copy_only=False)
+                _, at = padded.grams(order)
+                last = at + order - 1
                 for n in range(1, order + 1):
-                    _, at = padded.grams(order)
-                    last = at + order - 1
+                    gram = _grams_ending(padded, last, n)
+                    first = np.zeros(len(gram), np.int64)
+                    first[np.unique(gram ^ mix(padded.row[last].astype(np.uint64)), return_index=True)[1]] = 1
                     frame.append(
                         pd.DataFrame(
                             {
                                 "label": label[padded.row[last]],
                                 "n": n,
-                                "gram": _grams_ending(padded, last, n),
+                                "gram": gram,
                                 "context": _grams_ending(padded, last - 1, n - 1) if n > 1 else np.uint64(0),
                                 "suffix": _grams_ending(padded, last, n - 1) if n > 1 else np.uint64(0),
+                                "first": first,
                             }
                         )
-                        .groupby(["label", "n", "gram", "context", "suffix"], as_index=False)
-                        .size()
+                        .groupby(["label", "n", "gram", "context", "suffix"])["first"]
+                        .agg(times="size", texts="sum")
+                        .reset_index()
                     )
             if frame:
                 out = pd.concat(frame)
                 for name in ("gram", "context", "suffix"):
                     out[name] = out[name].to_numpy().view(np.int64)
-                yield pa.RecordBatch.from_pandas(out.rename(columns={"size": "times"}), preserve_index=False)
+                yield pa.RecordBatch.from_pandas(out, preserve_index=False)
 
     return count
 
 
+def _uneven_grams(types: DataFrame, evidence: float) -> DataFrame:
+    """N-grams whose numbers of texts in each class differ from chance by ``evidence`` in the log-likelihood ratio test."""
+    sizes = types.where("n = 1").groupBy("label").agg(F.sum("texts")).collect()
+    everywhere = sum(size for _, size in sizes)
+    value = F.lit(0.0)
+    for label, size in sizes:
+        texts = F.sum(F.when(F.col("label") == label, F.col("texts")).otherwise(0))
+        expected = F.sum("texts") * (size / everywhere)
+        value += F.when(texts > 0, 2 * texts * F.log(texts / expected)).otherwise(0)
+    found = types.groupBy("n", "gram").agg(value.alias("value"))
+    return found.where(F.col("value") >= evidence).select("n", "gram", F.lit(True).alias("uneven"))
+
+
 def fit(
     examples: DataFrame,
     label: Column,
@@ -141,34 +159,38 @@ def fit(
     reader: Reader,
     order: int,
     *,
-    discount: float = DISCOUNT,
-    scored_order: int | None = None,
+    evidence: float | None = None,
 ) -> Model | None:
     """Models of every label from a bounded table of examples; None without any.
 
-    With a lower ``scored_order`` the longer n-grams only serve to count how
-    many different symbols come before the shorter ones.
+    With ``evidence``, the model keeps only n-grams spread over the classes'
+    texts so unevenly that the log-likelihood ratio test gives at least this
+    value, and the back-off weights of their contexts; the others are scored as
+    shorter ones.  So a few chance sightings don't count.
 
-    Spark counts the n-grams; the driver receives the distinct ones that the
-    discount leaves anything of, whose number is bounded by the examples.
+    Spark counts the n-grams; the driver receives the distinct ones, whose
+    number is bounded by the examples.
     """
     keys = ["label", "n", "gram", "context", "suffix"]
     rows = examples.select(label.cast("string").alias("label"), content.alias("text")).where("text is not null")
     counted = rows.mapInArrow(
-        _types(reader, order), "label string, n long, gram long, context long, suffix long, times long"
+        _types(reader, order), "label string, n long, gram long, context long, suffix long, times long, texts long"
     )
-    types = Scratch(examples.sparkSession, "ngrams").keep(counted.groupBy(*keys).agg(F.sum("times").alias("times")))
-    scored = scored_order or order
+    counted = counted.groupBy(*keys).agg(F.sum("times").alias("times"), F.sum("texts").alias("texts"))
+    types = Scratch(examples.sparkSession, "ngrams").keep(counted)
     # Below the highest order, a gram counts once for each symbol seen before it.
     wider = types.where("n > 1").groupBy("label", (F.col("n") - 1).alias("n"), F.col("suffix").alias("gram"))
     lower_orders = types.where(F.col("n") < order).drop("times").join(
         wider.agg(F.count("*").alias("times")), ["label", "n", "gram"]
     )
-    levels = lower_orders.select(*keys, "times").unionByName(types.where(F.col("n") == order)).where(F.col("n") <= scored)
+    levels = lower_orders.select(*keys, "times").unionByName(types.where(F.col("n") == order).drop("texts"))
     totals = levels.groupBy("label", "n", "context").agg(
-        F.sum("times").alias("total"), F.sum(F.least("times", F.lit(discount))).alias("cut")
+        F.sum("times").alias("total"), (F.count("*") * DISCOUNT).alias("cut")
     )
-    own, total = levels.where(F.col("times") > discount).toPandas(), totals.toPandas()
+    if evidence is not None:
+        levels = levels.join(_uneven_grams(types, evidence), ["n", "gram"], "left").where("n = 1 or uneven")
+        totals = totals.join(levels.select("n", "context"), ["n", "context"], "left_semi")
+    own, total = levels.toPandas(), totals.toPandas()
     if own.empty:
         return None
     classes = sorted(total["label"].unique())
@@ -181,7 +203,7 @@ def fit(
     spread = DISCOUNT * len(single) / single.sum() / (len(single) + 1)
     lower = HashTable(single.index.to_numpy(), ((single.to_numpy() - DISCOUNT) / single.sum() + spread)[:, None].repeat(len(classes), 1))
     grams, contexts = [], []
-    for n in range(1, scored + 1):
+    for n in range(1, order + 1):
         level, sums = own[own["n"] == n], total[total["n"] == n]
         seen = level.drop_duplicates("gram")
         at = lower.find((seen["gram"] if n == 1 else seen["suffix"]).to_numpy())
@@ -193,9 +215,10 @@ def fit(
             times = level[level["label"] == k].set_index("gram")["times"].reindex(seen["gram"]).fillna(0).to_numpy()
             size = of["total"].reindex(seen["context"]).to_numpy()
             weight = weights[k].reindex(seen["context"]).fillna(1).to_numpy()
-            table[:, k] = np.nan_to_num(np.maximum(times - discount, 0) / size) + weight * below[:, k]
+            table[:, k] = np.nan_to_num(np.maximum(times - DISCOUNT, 0) / size) + weight * below[:, k]
         lower = HashTable(seen["gram"].to_numpy(), table)
-        grams.append(HashTable(seen["gram"].to_numpy(), np.log(table)))
+        kept = np.ones(len(seen), bool) if evidence is None else seen["uneven"].notna().to_numpy()
+        grams.append(HashTable(seen["gram"].to_numpy()[kept], np.log(table[kept])))
         weight = pd.DataFrame(weights).fillna(1.0)
         contexts.append(HashTable(weight.index.to_numpy().astype(np.uint64), np.log(weight.to_numpy())))
     return Model(classes, len(grams), grams, contexts, float(np.log(spread)))

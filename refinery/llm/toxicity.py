@@ -1,8 +1,8 @@
 """Toxicity by comparing two language models.
 
 A toxic and an ordinary Kneser-Ney model over words and word pairs are
-learned from labelled documents; both fall back to the same counts for rare
-expressions.  The difference of their log-likelihoods per word, turned into a
+learned from labelled documents; only expressions that tell both kinds apart
+count.  The difference of their log-likelihoods per word, turned into a
 probability on labelled documents kept out of the counts, is the score.
 """
 
@@ -22,11 +22,11 @@ from refinery.llm.text import ALNUM, slices, words, Words
 from refinery.sources.tables import read_parquet, table_path
 
 ORDER = 2
-#: Taken off the number of different words that a word follows: one alone tells nothing.
-RARE = 1.0
-#: Words count if one model finds them more likely by this log ratio (20 times).  What lies below
-#: is which languages and topics the labelled documents happen to have, not toxicity.
+#: Words and pairs count if one model finds them more likely by this log ratio (20 times).  What
+#: lies below is which languages and topics the labelled documents happen to have, not toxicity.
 TELLING = 3.0
+#: They must also be spread over the labelled documents as chance would do it once in a million cases.
+EVIDENCE = 24.0
 #: Labelled documents of each kind that are used at most.
 TRAINING_DOCUMENTS = 2_000
 
@@ -51,10 +51,15 @@ class ToxicityModel:
 
 
 def _even_out(model: kneser_ney.Model) -> None:
-    """Give words that tell little the same probability in both models."""
-    values = model.grams[0].values
-    alike = np.abs(values[:, 0] - values[:, 1]) < TELLING
-    values[alike] = values[alike].mean(axis=1, keepdims=True)
+    """Drop pairs and words that tell little, so that pairs give way to their last word and words to unseen ones.
+
+    How freely a word is followed by others is no sign of toxicity either.
+    """
+    for n, table in enumerate(model.grams):
+        telling = np.abs(table.values[:, 0] - table.values[:, 1]) >= TELLING
+        model.grams[n] = kneser_ney.HashTable(table.hashes[telling], table.values[telling])
+    for table in model.contexts:
+        table.values[:] = table.values.mean(axis=1, keepdims=True)
 
 
 def _separate(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -79,7 +84,7 @@ def train(
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = texts.join(F.broadcast(marks), "id")  # a bounded number of ids
     measured = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
-    model = kneser_ney.fit(sample.where(~measured), F.col("toxic"), F.col("text"), _words, ORDER, discount=RARE, scored_order=1)
+    model = kneser_ney.fit(sample.where(~measured), F.col("toxic"), F.col("text"), _words, ORDER, evidence=EVIDENCE)
     if model is None or model.classes != ["0", "1"]:
         return None
     _even_out(model)
