@@ -165,10 +165,16 @@ class TrainedClassifier:
 def split_labelled(
     samples: DataFrame, *, seed: int = SEED, max_rows: int = MAX_TRAINING_ROWS
 ) -> tuple[DataFrame, DataFrame]:
-    """The training rows and the held-out fifth of the complete, labelled samples.
+    """The forest's training rows and the held-out fifth of the complete, labelled samples."""
+    _, chosen, held_out = _split_and_choose(samples, seed, max_rows)
+    return chosen, held_out
 
-    Beyond ``max_rows`` training rows, about that many are chosen by a seeded
-    hash of their ids.  The forest's bootstrap weights are drawn row by row in
+
+def _split_and_choose(samples: DataFrame, seed: int, max_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All training rows, those for the forest, and the held-out ones.
+
+    Beyond ``max_rows`` training rows, about that many are chosen for the forest
+    by a seeded hash of their ids; the preprocessor is fitted on all of them.  The forest's bootstrap weights are drawn row by row in
     each partition, so the rows are laid out by id in a fixed number of sorted
     partitions, which makes fits repeatable.
     """
@@ -177,16 +183,17 @@ def split_labelled(
     labelled = labelled.withColumn("_side", side).withColumn("_label", F.col("quality").cast("double"))
     training = labelled.where(F.col("_side") == "train")
     share = max_rows / max(1, training.count())
+    chosen = training
     if share < 1:
         draw = F.pmod(F.xxhash64("sample_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
-        training = training.where(draw < share)
-    training = training.repartition(TRAINING_PARTITIONS, "sample_id").sortWithinPartitions("sample_id")
-    return training, labelled.where(F.col("_side") == "test")
+        chosen = training.where(draw < share)
+    chosen = chosen.repartition(TRAINING_PARTITIONS, "sample_id").sortWithinPartitions("sample_id")
+    return training if share < 1 else chosen, chosen, labelled.where(F.col("_side") == "test")
 
 
-def train_preprocessor(samples: DataFrame, root: str) -> str:
+def train_preprocessor(samples: DataFrame, root: str, *, max_rows: int = MAX_TRAINING_ROWS) -> str:
     """Fit and save only the classifier's preprocessing half; returns its path."""
-    training, _ = split_labelled(samples)
+    training, _, _ = _split_and_choose(samples, SEED, max_rows)
     return save_model(fit_preprocessor(training), join(root, "models", "preprocessor"))
 
 
@@ -201,10 +208,10 @@ def train_grade_model(
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> TrainedClassifier:
     """Split, fit on the training side, save, and score the held-out side."""
-    training, held_out = split_labelled(samples, seed=seed, max_rows=max_rows)
+    training, chosen, held_out = _split_and_choose(samples, seed, max_rows)
     preprocessor = fit_preprocessor(training)
     forest = grade_classifier(num_trees=num_trees, max_depth=max_depth, seed=seed, num_features=COMPONENTS).fit(
-        preprocessor.transform(training)
+        preprocessor.transform(chosen)
     )
     model = PipelineModel([*preprocessor.stages, forest])
     pre = save_model(PipelineModel(model.stages[:PREPROCESSOR_STAGES]), join(root, "models", "preprocessor"))

@@ -147,6 +147,14 @@ def test_training_rows_are_bounded_and_held_out_rows_are_not(spark, small_tables
     assert 5 <= bounded.count() <= 40 < training.count() and same.count() == held_out.count()
 
 
+def test_preprocessor_is_fitted_on_all_training_rows(spark, small_tables, workdir):
+    samples = wine.read_samples(spark, small_tables)
+    training, _ = wine.split_labelled(samples)
+    means = training.agg(*[F.avg(c) for c in wine.MEASUREMENT_COLUMNS]).first()
+    trained = wine.train_grade_model(spark, samples, workdir, num_trees=2, max_depth=2, max_rows=20)
+    assert trained.model.stages[1].mean.toArray().tolist() == pytest.approx(list(means))
+
+
 def test_tuned_features_equal_plain_ones_and_free_their_cache(spark, small_tables):
     plain, tuned = (f(spark, small_tables) for f in (transactions.transaction_features, transactions.transaction_features_tuned))
     assert_same_rows(tuned.collect(), plain.collect())
