@@ -23,7 +23,9 @@ from refinery.sources.tables import read_parquet, table_path
 ORDER = 4
 #: Labelled documents of each language that are used at most.
 TRAINING_DOCUMENTS = 1_000
-#: Texts are rejected beyond so many times the highest cross-entropy of known documents.
+#: Texts are rejected beyond so many times the cross-entropy that this share of known documents stays
+#: below.  A few odd or wrongly labelled documents don't move it.
+USUAL = 0.95
 MARGIN = 2.0
 #: Texts of fewer characters say too little to be rejected.
 LEAST_EVIDENCE = 20
@@ -33,7 +35,7 @@ EVIDENCE = 50
 
 
 class LanguageModel:
-    """Character models with the highest cross-entropy that each language's own texts show."""
+    """Character models with the highest cross-entropy at which a text still fits each language."""
 
     def __init__(self, model: kneser_ney.Model | None, limits: np.ndarray):
         self.model, self.limits = model, limits
@@ -68,15 +70,20 @@ def train(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text
     def entropies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.load()
         for batch in batches:
-            means = model.score(letters(batch.column(0)))
-            yield pa.record_batch([pa.array(means.argmax(axis=1)), pa.array(-means.max(axis=1))], names=["best", "entropy"])
-
-    highest = (
-        sample.where(measured).select("text").mapInArrow(entropies, "best long, entropy double")
-        .groupBy("best").agg(F.max("entropy")).collect()
+            found = letters(batch.column(1))
+            means = model.score(found)
+            best = means.argmax(axis=1)
+            right = np.array(model.classes)[best] == batch.column(0).to_numpy(zero_copy_only=False)
+            known = np.flatnonzero(right & (found.counts >= LEAST_EVIDENCE))
+            yield pa.record_batch([pa.array(best[known]), pa.array(-means.max(axis=1)[known])], names=["best", "entropy"])
+
+    held = sample.where(measured).select(F.col("lang").cast("string"), "text")
+    usual = (
+        held.mapInArrow(entropies, "best long, entropy double")
+        .groupBy("best").agg(F.percentile("entropy", F.lit(USUAL))).collect()
     )
-    limits = np.full(len(model.classes), max((row[1] for row in highest), default=np.inf) * MARGIN)
-    for best, entropy in highest:
+    limits = np.full(len(model.classes), max((row[1] for row in usual), default=np.inf) * MARGIN)
+    for best, entropy in usual:
         limits[best] = entropy * MARGIN
     return LanguageModel(model, limits)
 
