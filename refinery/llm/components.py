@@ -53,3 +53,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
         state = seen
         links = scratch.keep(_small_star(_large_star(links)))
+
+
+def with_roots(roots: DataFrame) -> DataFrame:
+    """``(id, cluster)`` of every node in a component, its root included."""
+    nodes = roots.select(F.col("node").alias("id"), F.col("root").alias("cluster"))
+    return nodes.unionByName(nodes.select(F.col("cluster").alias("id"), "cluster").distinct())

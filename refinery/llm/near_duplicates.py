@@ -11,7 +11,8 @@ sets are similar enough agree in at least ``MATCHES`` of the ``COORDINATES``
 Documents that meet in a posting list are merged if enough of their
 coordinates agree; pairs that are merged already are skipped.  In the
 clusters this gives, links are confirmed on the full shingle sets.  Copies
-with equal sets count once.
+with equal sets count once, and large lists and clusters are compared by way
+of pivots (see ``comparisons``), so a group costs no more than its size.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.components import connected_components
-from refinery.llm.storage import Scratch, bit_filter, hash_of, passes
+from refinery.llm.comparisons import linked_groups
+from refinery.llm.components import with_roots
+from refinery.llm.storage import only, Scratch
 from refinery.llm.text import mix, runs, shingles, slices, SPACED, utf8
 from refinery.sources.tables import read_parquet, table_path
 
 COORDINATES = 64
 MATCHES = 36
-#: Most postings, or documents and shingles, that one side of a comparison holds on average.
+#: Postings, or documents and shingles, that one task compares on average.
 BLOCK_POSTINGS = 4_000
 BLOCK_DOCUMENTS = 1_000
 BLOCK_SHINGLES = 1_000_000
@@ -83,15 +85,11 @@ def _signatures(shingle: int):
     return sign
 
 
-def _shingle_sets(shingle: int, wanted: np.ndarray):
-    """Full shingle sets of the documents whose id may be wanted."""
+def _shingle_sets(shingle: int):
+    """Full shingle sets of ``(id, text)`` rows."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = passes(wanted, batch.column(2).to_numpy())
-            if not near.any():
-                continue
-            batch = batch.filter(pa.array(near))
             texts = batch.column(1)
             for a, b in slices(texts):
                 hashes, row = shingles(texts[a:b], shingle, SPACED)
@@ -149,12 +147,23 @@ def _confirmed(percent: int):
     return confirm
 
 
+def _settled(pairs: np.ndarray, n: int) -> np.ndarray:
+    """The smallest member that each of ``n`` members is connected to by ``pairs``."""
+    label = np.arange(n)
+    while (label[pairs[0]] != label[pairs[1]]).any():
+        least = label[pairs].min(axis=0)
+        for side in pairs:
+            np.minimum.at(label, label[side], least)
+            np.minimum.at(label, side, least)
+        label = label[label]
+    return label
+
+
 def _merged(group: pa.Table) -> pa.Table:
-    """Pairs from the posting lists of a group whose coordinates agree often enough.
+    """Documents connected by pairs in a posting list whose coordinates agree often enough.
 
     Lists are compared at growing distances, all of them at once.  A pair that
-    earlier ones connect is left out, so a list of ``n`` copies gives some
-    ``n log n`` pairs.
+    earlier ones connect is left out.
     """
     group = group.sort_by("cluster").combine_chunks()
     lists = runs(group["cluster"].to_numpy())
@@ -162,19 +171,16 @@ def _merged(group: pa.Table) -> pa.Table:
     sketch = utf8(group["sketch"].chunk(0))[0].reshape(-1, COORDINATES)
     end = np.repeat(np.r_[lists[1:], len(document)], np.diff(np.r_[lists, len(document)]))
     label = np.arange(len(ids))
-    first, distance, pairs = np.arange(len(document)), 1, [np.empty((2, 0), np.int64)]
+    first, distance, pairs = np.arange(len(document)), 1, np.empty((2, 0), np.int64)
     while len(first := first[first + distance < end[first]]):
         a = first[label[document[first]] != label[document[first + distance]]]
         a = a[(sketch[a] == sketch[a + distance]).sum(axis=1) >= MATCHES]
-        pair = np.stack([document[a], document[a + distance]])
-        least = label[pair].min(axis=0)
-        for side in pair:
-            np.minimum.at(label, side, least)
-        label = label[label]
-        pairs.append(pair)
+        if len(a):
+            pairs = np.concatenate([pairs, [document[a], document[a + distance]]], axis=1)
+            label = _settled(pairs, len(ids))
+            pairs = np.stack([np.arange(len(ids)), label])[:, label != np.arange(len(ids))]
         distance += 1
-    a, b = ids[np.concatenate(pairs, axis=1)]
-    return pa.table({"a": a, "b": b})
+    return pa.table({"a": ids[pairs[0]], "b": ids[pairs[1]]})
 
 
 def _candidate_clusters(signatures: DataFrame, scratch: Scratch) -> DataFrame:
@@ -191,35 +197,7 @@ def _candidate_clusters(signatures: DataFrame, scratch: Scratch) -> DataFrame:
         .join(signatures.select("id", "sketch"), "id")
     )
     postings = prefixes.select("id", "sketch", F.explode("keys").alias("cluster"))
-    met = _comparisons(postings, F.lit(1 / BLOCK_POSTINGS)).groupBy("task").applyInArrow(_merged, "a long, b long")
-    roots = scratch.keep(connected_components(met, scratch))
-    return roots.select(F.col("node").alias("id"), F.col("root").alias("cluster")).unionByName(
-        roots.select(F.col("root").alias("id"), F.col("root").alias("cluster")).distinct()
-    )
-
-
-def _comparisons(members: DataFrame, load: Column) -> DataFrame:
-    """``members`` with ``task``: which rows of a ``cluster`` are compared together.
-
-    ``load`` is the share of a block that a row fills.  Small clusters share a
-    task.  A large one is dealt into blocks, and every two blocks meet in one
-    task, so no task holds a cluster of any size.  Rows alone in their cluster
-    are left out.
-    """
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("n"), F.sum(load).alias("load")).where("n > 1")
-    sizes = sizes.select("cluster", "load", F.ceil("load").cast("int").alias("blocks"))
-    packs = 1 + int(sizes.where("blocks <= 2").agg(F.sum("load")).first()[0] or 0)
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    pair = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.when(
-            other != own, F.xxhash64("cluster", F.least(own, other), F.greatest(own, other))
-        ),
-    )
-    tasks = F.when(F.col("blocks") <= 2, F.array(F.pmod(F.xxhash64("cluster"), F.lit(packs)))).otherwise(
-        F.array_compact(pair)
-    )
-    return members.join(sizes, "cluster").select(*members.columns, F.explode(tasks).alias("task"))
+    return with_roots(linked_groups(postings, F.lit(1 / BLOCK_POSTINGS), _merged, scratch))
 
 
 def near_duplicates(
@@ -242,19 +220,10 @@ def near_duplicates(
     same = scratch.keep(signed.where("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("first")))
     leaders = signed.join(same.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     clusters = _candidate_clusters(leaders, scratch)
-    members = scratch.keep(clusters.join(signed.select("id", "n_shingles").dropDuplicates(["id"]), "id"))
-    load = F.lit(1 / BLOCK_DOCUMENTS) + F.col("n_shingles") / BLOCK_SHINGLES
-    tasks = scratch.keep(_comparisons(members, load).drop("n_shingles"))
-    wanted = bit_filter(members.select(hash_of("id").alias("hash")), "hash")
-    full = texts.withColumn("hash", hash_of("id")).mapInArrow(
-        _shingle_sets(shingle, wanted), "id long, shingles array<long>"
-    )
-    links = (
-        tasks.join(full.dropDuplicates(["id"]), "id")
-        .groupBy("task")
-        .applyInArrow(_confirmed(percent), "a long, b long")
-    )
-    roots = connected_components(links, scratch)
+    near = only(texts, clusters.select("id")).dropDuplicates(["id"])
+    shingled = near.mapInArrow(_shingle_sets(shingle), "id long, shingles array<long>").join(clusters, "id")
+    load = F.lit(1 / BLOCK_DOCUMENTS) + F.size("shingles") / BLOCK_SHINGLES
+    roots = linked_groups(scratch.keep(shingled), load, _confirmed(percent), scratch)
     leader = F.coalesce("first", "id")
     return (
         signed.select("id", *sets)

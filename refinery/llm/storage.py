@@ -44,6 +44,16 @@ class Scratch:
         return self._spark.read.schema(df.schema).parquet(path)
 
 
+#: Most ids that are sent to every executor instead of being joined by a shuffle.
+SENT_IDS = 250_000
+
+
+def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``id`` is in ``ids``."""
+    few = ids.count() <= SENT_IDS
+    return rows.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+
+
 FILTER_BITS = 1 << 24
 _WORD_BITS = 1 << 15
 
@@ -74,5 +84,3 @@ def passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[(position >> np.uint64(3)).astype(np.int64)] >> (position & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def hash_of(column: str) -> Column:
-    return F.xxhash64(F.col(column))

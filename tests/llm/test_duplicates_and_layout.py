@@ -144,3 +144,41 @@ def test_empty_tables_give_no_rows(spark):
     assert exact_duplicates.exact_duplicates(none).count() == 0
     assert sharding.with_shards(none, 4).count() == 0
     assert mixing.mix(none, [1], share=1.5).count() == 0
+
+
+def _near_copies(n, words=60):
+    """Made-up copies of one text with a word changed in each; many pairs of copies are less similar than the limit."""
+    rng = random.Random(n)
+    rows = []
+    for k in range(n):
+        copy = [f"w{j}" for j in range(words)]
+        for _ in range(1 + k % 3):
+            copy[rng.randrange(words)] = f"x{rng.randrange(200)}"
+        rows.append((k, " ".join(copy)))
+    return rows
+
+
+def _components(sets, percent):
+    """Smallest member reachable over links, by comparing every two sets."""
+    root = {k: k for k in sets}
+
+    def find(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+                a_root, b_root = find(a), find(b)
+                root[max(a_root, b_root)] = min(a_root, b_root)
+    return {k: find(k) for k in sets}
+
+
+def test_groups_larger_than_a_task_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 20)
+    monkeypatch.setattr(near_duplicates, "BLOCK_POSTINGS", 30)
+    rows = _near_copies(300)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4).collect()
+    sets = {k: _shingles(text, 4) for k, text in rows}
+    assert {r.doc_id: r.component_id for r in got} == _components(sets, 80)
