@@ -105,3 +105,33 @@ def linked_groups(
         if last:
             return roots
         before = left
+
+
+_SET = ["set_a", "set_b", "n_shingles"]
+
+
+def equal_sets(signed: DataFrame) -> DataFrame:
+    """Every distinct non-empty set of ``signed(id, n_shingles, set_a, set_b)`` with ``first``, the least id that has it."""
+    return signed.where("n_shingles > 0").groupBy(*_SET).agg(F.min("id").alias("first"))
+
+
+def of_leaders(signed: DataFrame, same: DataFrame) -> DataFrame:
+    """One row for each distinct set."""
+    return signed.join(same.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
+
+
+def groups_of_all(signed: DataFrame, same: DataFrame, roots: DataFrame, id_col: str) -> DataFrame:
+    """``(id_col, n_shingles, component_id, kept)`` of every row, from the groups of the distinct sets."""
+    component = F.coalesce("root", "node")
+    return (
+        signed.select("id", *_SET)
+        .join(same, _SET, "left")
+        .select("id", "n_shingles", F.coalesce("first", "id").alias("node"))
+        .join(roots, "node", "left")
+        .select(
+            F.col("id").alias(id_col),
+            "n_shingles",
+            component.alias("component_id"),
+            F.col("id").eqNullSafe(component).alias("kept"),
+        )
+    )

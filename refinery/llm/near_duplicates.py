@@ -24,10 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.comparisons import linked_groups
+from refinery.llm.comparisons import equal_sets, groups_of_all, linked_groups, of_leaders
 from refinery.llm.components import with_roots
 from refinery.llm.storage import only, Scratch
-from refinery.llm.text import mix, runs, shingles, slices, SPACED, utf8
+from refinery.llm.text import list_column, mix, runs, set_sums, shingle_sets, shingles, slices, SPACED, utf8
 from refinery.sources.tables import read_parquet, table_path
 
 COORDINATES = 64
@@ -39,12 +39,6 @@ BLOCK_SHINGLES = 1_000_000
 _SIGNATURE = "id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch binary"
 
 
-def _lists(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
-    """Values by row (sorted) as a list column."""
-    bounds = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
-
-
 def _sketches(keys: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
     """One byte of every coordinate, as a binary column: enough to count how many agree."""
     bounds = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32) * np.int32(COORDINATES)
@@ -62,11 +56,9 @@ def _signatures(shingle: int):
                 starts, n = runs(row), b - a
                 filled = row[starts]
                 counts = np.bincount(row, minlength=n)
-                sums = np.zeros((2, n), np.uint64)
+                sums = set_sums(hashes, row, n)
                 keys = np.empty((len(filled), COORDINATES), np.uint64)
                 if len(filled):
-                    sums[0, filled] = np.add.reduceat(mix(hashes), starts)
-                    sums[1, filled] = np.add.reduceat(hashes, starts)
                     for k, salt in enumerate(salts):
                         least = np.minimum.reduceat((hashes ^ salt) * (salt | np.uint64(1)), starts)
                         keys[:, k] = mix(least + np.uint64(k))
@@ -74,9 +66,8 @@ def _signatures(shingle: int):
                     [
                         batch.column(0)[a:b],
                         pa.array(counts),
-                        pa.array(sums[0].view(np.int64)),
-                        pa.array(sums[1].view(np.int64)),
-                        _lists(keys.reshape(-1), np.repeat(filled, COORDINATES), n),
+                        *sums,
+                        list_column(keys.reshape(-1), np.repeat(filled, COORDINATES), n),
                         _sketches(keys, filled, n),
                     ],
                     names=["id", "n_shingles", "set_a", "set_b", "keys", "sketch"],
@@ -85,19 +76,6 @@ def _signatures(shingle: int):
     return sign
 
 
-def _shingle_sets(shingle: int):
-    """Full shingle sets of ``(id, text)`` rows."""
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1)
-            for a, b in slices(texts):
-                hashes, row = shingles(texts[a:b], shingle, SPACED)
-                yield pa.record_batch([batch.column(0)[a:b], _lists(hashes, row, b - a)], names=["id", "shingles"])
-
-    return collect
-
-
 def _overlaps(values: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
     """How many values each two rows share."""
     order = np.argsort(values, kind="stable")
@@ -216,27 +194,13 @@ def near_duplicates(
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = scratch.keep(texts.mapInArrow(_signatures(shingle), _SIGNATURE))
-    sets = ["set_a", "set_b", "n_shingles"]
-    same = scratch.keep(signed.where("n_shingles > 0").groupBy(*sets).agg(F.min("id").alias("first")))
-    leaders = signed.join(same.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
-    clusters = _candidate_clusters(leaders, scratch)
+    same = scratch.keep(equal_sets(signed))
+    clusters = _candidate_clusters(of_leaders(signed, same), scratch)
     near = only(texts, clusters.select("id")).dropDuplicates(["id"])
-    shingled = near.mapInArrow(_shingle_sets(shingle), "id long, shingles array<long>").join(clusters, "id")
+    shingled = shingle_sets(near, shingle).join(clusters, "id")
     load = F.lit(1 / BLOCK_DOCUMENTS) + F.size("shingles") / BLOCK_SHINGLES
     roots = linked_groups(scratch.keep(shingled), load, _confirmed(percent), scratch)
-    leader = F.coalesce("first", "id")
-    return (
-        signed.select("id", *sets)
-        .join(same, sets, "left")
-        .select("id", "n_shingles", leader.alias("node"))
-        .join(roots, "node", "left")
-        .select(
-            F.col("id").alias(id_col),
-            "n_shingles",
-            F.coalesce("root", "node").alias("component_id"),
-            F.col("id").eqNullSafe(F.coalesce("root", "node")).alias("kept"),
-        )
-    )
+    return groups_of_all(signed, same, roots, id_col)
 
 
 def keep_one_per_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

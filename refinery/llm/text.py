@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -173,6 +174,8 @@ def shingles(texts: pa.Array, n: int, table: np.ndarray) -> tuple[np.ndarray, np
         parts.append(hashes)
         rows.append(row)
     hashes, row = np.concatenate(parts), np.concatenate(rows)
+    if not len(row):
+        return hashes, row
     if (counts[counts > 0] < n).any():
         order = np.argsort(row, kind="stable")
         hashes, row = hashes[order], row[order]
@@ -184,6 +187,34 @@ def shingles(texts: pa.Array, n: int, table: np.ndarray) -> tuple[np.ndarray, np
     return hashes[keep], row[keep]
 
 
+def list_column(values: np.ndarray, rows: np.ndarray, n: int) -> pa.Array:
+    """Values by row (sorted) as a list column."""
+    bounds = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(values.view(np.int64)))
+
+
+def set_sums(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[pa.Array, pa.Array]:
+    """Two sums per row that tell different sets of hashes apart; 0 for empty sets."""
+    sums = np.zeros((2, n), np.uint64)
+    starts = runs(rows)
+    if len(starts):
+        sums[0, rows[starts]] = np.add.reduceat(mix(hashes), starts)
+        sums[1, rows[starts]] = np.add.reduceat(hashes, starts)
+    return pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64))
+
+
+def shingle_sets(texts: DataFrame, n: int) -> DataFrame:
+    """``(id, shingles)``: the full set of ``n``-word shingles of every ``(id, text)`` row."""
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in slices(batch.column(1)):
+                hashes, row = shingles(batch.column(1)[a:b], n, SPACED)
+                yield pa.record_batch([batch.column(0)[a:b], list_column(hashes, row, b - a)], names=["id", "shingles"])
+
+    return texts.mapInArrow(collect, "id long, shingles array<long>")
+
+
 def with_starts(sequence: Words, n: int) -> Words:
     """The same symbols with ``n`` boundary symbols (hash 0) before each row."""
     place = np.arange(len(sequence.hashes)) + (sequence.row + 1) * n

@@ -10,7 +10,7 @@ from collections import defaultdict
 
 import pytest
 
-from refinery.llm import exact_duplicates, mixing, near_duplicates, sharding
+from refinery.llm import exact_duplicates, mixing, near_duplicates, ngram_join, sharding
 from refinery.llm.storage import Scratch
 
 DOCS = "doc_id long, text string, source string, id string, size long"
@@ -182,3 +182,27 @@ def test_groups_larger_than_a_task_equal_brute_force(spark, monkeypatch):
     got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4).collect()
     sets = {k: _shingles(text, 4) for k, text in rows}
     assert {r.doc_id: r.component_id for r in got} == _components(sets, 80)
+
+
+@pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80)])
+def test_ngram_join_equals_brute_force(spark, rows, n, percent):
+    sets = {r[0]: _shingles(r[1], n) for r in rows}
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, DOCS), shingle=n, percent=percent).collect()
+    root = _components(sets, percent)
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == [(k, len(sets[k]), root[k]) for k in sets]
+
+
+def test_ngram_join_of_groups_larger_than_a_task_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TREE_DOCUMENTS", 25)
+    rows = _near_copies(300, words=90)
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), shingle=3, percent=90)
+    root = _components({k: _shingles(text, 3) for k, text in rows}, 90)
+    assert len(set(root.values())) > 1
+    assert {r.doc_id: r.component_id for r in got.collect()} == root
+
+
+def test_similarity_joins_of_no_rows_and_repeated_ids(spark):
+    for join in (near_duplicates.near_duplicates, ngram_join.similar_documents):
+        assert join(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+        twice = spark.createDataFrame([(1, "a b c d e f g"), (1, "a b c d e f g"), (None, None)], "doc_id long, text string")
+        assert sorted((r.doc_id or 0, r.component_id) for r in join(twice).collect())[1:] == [(1, 1), (1, 1)]
