@@ -35,7 +35,7 @@ _POSTED = "id long, n_shingles long, set_a long, set_b long, posts array<long>"
 
 def _posted(shingle: int, percent: int):
     """The n-grams of each document with a small hash: enough to hold the rarest that a partner must share."""
-    limit = np.uint64(min((1 << 64) - 1, (1 << 64) * (100 - percent) // 40))
+    limit = np.uint64(min((1 << 64) - 1, (1 << 64) * (100 - percent) // 60))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,13 +146,15 @@ def _candidate_clusters(posted: DataFrame, percent: int, scratch: Scratch) -> Da
     posts = posted.select("id", F.explode("posts").alias("key"))
     shared = posts.groupBy("key").agg(F.count("*").alias("df"), F.min("id").alias("first")).where("df > 1")
     needed = F.expr(f"n_shingles * {100 - percent} div 100 + 1")  # one of so many is in every partner
-    own = F.size("posts") - F.size("shared")
+    own = F.col("posted") - F.size("shared")
     rarest = F.slice(F.array_sort("shared"), 1, F.greatest(needed - own, F.lit(0)).cast("int"))
+    # The order of n-grams, by frequency and then hash, in one number; ``first`` tells the few equal ones apart.
+    order = F.shiftleft(F.least("df", F.lit((1 << 15) - 1)), 48) + F.shiftrightunsigned("key", 16)
     links = (
-        posts.join(shared, "key")
+        posts.join(shared.select("key", order.alias("order"), "first"), "key")
         .groupBy("id")
-        .agg(F.collect_list(F.struct("df", "key", "first")).alias("shared"))
-        .join(posted.select("id", "n_shingles", "posts"), "id")
+        .agg(F.collect_list(F.struct("order", "first")).alias("shared"))
+        .join(posted.select("id", "n_shingles", F.size("posts").alias("posted")), "id")
         .select(F.col("id").alias("a"), F.explode(F.array_distinct(rarest["first"])).alias("b"))
     )
     return with_roots(connected_components(scratch.keep(links), scratch))
