@@ -3,13 +3,17 @@
 Sets are ordered rarest n-gram first.  Of two sets that are similar enough,
 each holds all but a few of the other's members, so their first few n-grams
 share one; documents that share such an n-gram form a cluster, and a document
-whose first few are all its own is in none.  To order the sets, only n-grams
-with a small hash are counted, a fixed share of them all.
+whose first few are all its own is in none.  To order large sets, only n-grams
+with a small hash are counted, a fixed share of them all.  Small sets are
+compared apart from large ones, by all their n-grams; those near the border
+are in both comparisons.
 
 Within a cluster the sets are stored in a prefix tree.  It is traversed once
 for all documents: what a document has in common with a path is counted once
 for all sets that begin with that path, and a document leaves a subtree when
-the remaining lengths there can no longer make the sets similar.
+the remaining lengths there can no longer make the sets similar.  This is done
+first with the n-grams that order the sets, which splits clusters of documents
+that have little in common, and then with the full sets.
 """
 
 from __future__ import annotations
@@ -28,13 +32,19 @@ from refinery.llm.text import list_column, runs, set_sums, shingle_sets, shingle
 from refinery.sources.tables import read_parquet, table_path
 
 #: Documents and n-grams that one task compares on average.
-TREE_DOCUMENTS = 1_000
+TREE_DOCUMENTS = 2_000
 TREE_SHINGLES = 1_000_000
-_POSTED = "id long, n_shingles long, set_a long, set_b long, posts array<long>"
+#: Smallest set that is ordered by a share of its n-grams.
+LARGE_SET = 250
+_POSTED = "id long, n_shingles long, set_a long, set_b long, small array<long>, large array<long>"
+_KINDS = ("small", "large")
 
 
 def _posted(shingle: int, percent: int):
-    """The n-grams of each document with a small hash: enough to hold the rarest that a partner must share."""
+    """The n-grams by which each set is ordered: they hold the rarest that a partner must share.
+
+    Those of small sets are odd numbers, those of large sets even ones.
+    """
     limit = np.uint64(min((1 << 64) - 1, (1 << 64) * (100 - percent) // 60))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,16 +53,19 @@ def _posted(shingle: int, percent: int):
             for a, b in slices(texts):
                 hashes, row = shingles(texts[a:b], shingle, SPACED)
                 counts = np.bincount(row, minlength=b - a)
+                size = counts[row]
                 place = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-                chosen = (hashes < limit) | (place <= counts[row] * (100 - percent) // 100)
+                small = percent * size < 100 * LARGE_SET
+                large = (size >= LARGE_SET) & ((hashes < limit) | (place <= size * (100 - percent) // 100))
                 yield pa.record_batch(
                     [
                         batch.column(0)[a:b],
                         pa.array(counts),
                         *set_sums(hashes, row, b - a),
-                        list_column(hashes[chosen], row[chosen], b - a),
+                        list_column(hashes[small] | np.uint64(1), row[small], b - a),
+                        list_column(hashes[large] & ~np.uint64(1), row[large], b - a),
                     ],
-                    names=["id", "n_shingles", "set_a", "set_b", "posts"],
+                    names=["id", "n_shingles", "set_a", "set_b", "small", "large"],
                 )
 
     return post
@@ -65,7 +78,6 @@ class PrefixTree:
     """
 
     def __init__(self, values: np.ndarray, row: np.ndarray, n: int):
-        self.sizes = np.bincount(row, minlength=n)
         _, member, count = np.unique(values, return_inverse=True, return_counts=True)
         rank = np.empty(len(count), np.int64)
         rank[np.argsort(-count, kind="stable")] = np.arange(len(count))
@@ -92,10 +104,10 @@ class PrefixTree:
         at = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
         return np.bincount(self._holders[at], minlength=len(self.sets))
 
-    def similar(self, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set with all sets (itself included) that have ``100 * intersection >= percent * union``."""
+    def similar(self, scale: int, least: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with all those where ``scale * overlap`` reaches the sum of both sets' ``least``."""
         n = len(self.sets)
-        sizes = self.sizes[self.sets]
+        wanted = least[self.sets]
         todo = [(0, n, 0, np.arange(n), np.zeros(n, np.int64))]
         while todo:
             start, stop, depth, active, overlap = todo.pop()
@@ -104,13 +116,12 @@ class PrefixTree:
             if end > depth:
                 overlap = overlap + self._overlap(self._paths[start][depth:end])[active]
             rest = (self._lengths[start:stop] - end).max()
-            able = (100 + percent) * (overlap + rest) >= percent * (self.sizes[active] + sizes[start:stop].min())
+            able = scale * (overlap + rest) >= least[active] + wanted[start:stop].min()
             active, overlap = active[able], overlap[able]
             if not len(active):
                 continue
             while start < stop and self._lengths[start] == end:
-                union = self.sizes[active] + sizes[start] - overlap
-                yield int(self.sets[start]), active[100 * overlap >= percent * union]
+                yield int(self.sets[start]), active[scale * overlap >= least[active] + wanted[start]]
                 start += 1
             if start < stop:
                 cuts = start + 1 + np.flatnonzero(self._common[start + 1 : stop] == end)
@@ -118,7 +129,7 @@ class PrefixTree:
                     todo.append((int(a), int(b), end, active, overlap))
 
 
-def _joined(percent: int):
+def _joined(scale: int):
     """The group of every document in a task's clusters, by a prefix tree for each cluster."""
 
     def join(group: pa.Table) -> pa.Table:
@@ -126,13 +137,14 @@ def _joined(percent: int):
         ids = group["id"].to_numpy()
         lists = group["shingles"].chunk(0)
         bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+        least = group["least"].to_numpy()
         label = np.arange(len(ids))
         starts = runs(group["cluster"].to_numpy())
         for a, b in zip(starts, np.r_[starts[1:], len(ids)], strict=True):
             row = np.repeat(np.arange(b - a), np.diff(bounds[a : b + 1]))
             own = label[a:b]
-            for _, partners in PrefixTree(values[bounds[a] : bounds[b]], row, b - a).similar(percent):
-                met = np.unique(own[partners])
+            for which, partners in PrefixTree(values[bounds[a] : bounds[b]], row, b - a).similar(scale, least[a:b]):
+                met = np.unique(own[[which, *partners]])
                 if len(met) > 1:
                     own[np.isin(own, met)] = met[0]
         moved = ids[label] != ids
@@ -141,9 +153,12 @@ def _joined(percent: int):
     return join
 
 
-def _candidate_clusters(posted: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """``(id, cluster)`` of documents connected by one of the rarest n-grams that a partner must share."""
-    posts = posted.select("id", F.explode("posts").alias("key"))
+def _clusters(lists: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``(id, cluster)`` of documents connected by one of the rarest n-grams that a partner must share.
+
+    ``lists`` has ``id, part, n_shingles, posts``: the n-grams that order a set, for each comparison it is part of.
+    """
+    posts = lists.select("id", "part", F.explode("posts").alias("key"))
     shared = posts.groupBy("key").agg(F.count("*").alias("df"), F.min("id").alias("first")).where("df > 1")
     needed = F.expr(f"n_shingles * {100 - percent} div 100 + 1")  # one of so many is in every partner
     own = F.col("posted") - F.size("shared")
@@ -152,12 +167,18 @@ def _candidate_clusters(posted: DataFrame, percent: int, scratch: Scratch) -> Da
     order = F.shiftleft(F.least("df", F.lit((1 << 15) - 1)), 48) + F.shiftrightunsigned("key", 16)
     links = (
         posts.join(shared.select("key", order.alias("order"), "first"), "key")
-        .groupBy("id")
+        .groupBy("id", "part")
         .agg(F.collect_list(F.struct("order", "first")).alias("shared"))
-        .join(posted.select("id", "n_shingles", F.size("posts").alias("posted")), "id")
+        .join(lists.select("id", "part", "n_shingles", F.size("posts").alias("posted")), ["id", "part"])
         .select(F.col("id").alias("a"), F.explode(F.array_distinct(rarest["first"])).alias("b"))
     )
-    return with_roots(connected_components(scratch.keep(links), scratch))
+    return scratch.keep(with_roots(connected_components(scratch.keep(links), scratch)))
+
+
+def _compared(lists: DataFrame, scale: int, scratch: Scratch) -> DataFrame:
+    """``(node, root)`` of documents whose lists in a cluster agree often enough."""
+    load = F.lit(1 / TREE_DOCUMENTS) + F.size("shingles") / TREE_SHINGLES
+    return linked_groups(scratch.keep(lists.select("id", "cluster", "shingles", "least")), load, _joined(scale), scratch)
 
 
 def similar_documents(
@@ -177,11 +198,18 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     posted = scratch.keep(texts.mapInArrow(_posted(shingle, percent), _POSTED))
     same = scratch.keep(equal_sets(posted))
-    clusters = _candidate_clusters(of_leaders(posted, same), percent, scratch)
+    kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("part"), F.col(c).alias("posts")) for k, c in enumerate(_KINDS))))
+    lists = of_leaders(posted, same).select("id", "n_shingles", kinds.alias("kind")).select("id", "n_shingles", "kind.*")
+    lists = scratch.keep(lists.where(F.size("posts") > 0))
+    # Of the n-grams that order a set, a partner misses no more than of the whole set.
+    least = F.size("posts") - F.expr(f"n_shingles * {100 - percent} div 100")
+    samples = lists.join(_clusters(lists, percent, scratch), "id").select(
+        "id", F.xxhash64("cluster", "part").alias("cluster"), F.col("posts").alias("shingles"), least.alias("least")
+    )
+    clusters = scratch.keep(with_roots(_compared(samples, 2, scratch)))
     near = only(texts, clusters.select("id")).dropDuplicates(["id"])
-    sets = scratch.keep(shingle_sets(near, shingle).join(clusters, "id"))
-    load = F.lit(1 / TREE_DOCUMENTS) + F.size("shingles") / TREE_SHINGLES
-    return groups_of_all(posted, same, linked_groups(sets, load, _joined(percent), scratch), id_col)
+    sets = shingle_sets(near, shingle).join(clusters, "id").withColumn("least", percent * F.size("shingles").cast("long"))
+    return groups_of_all(posted, same, _compared(sets, 100 + percent, scratch), id_col)
 
 
 def similar_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
