@@ -49,12 +49,12 @@ def _everyone(turn: int) -> Column:
 
 
 def linked_groups(
-    members: DataFrame, load: Column, compare: Callable[[pa.Table], pa.Table], scratch: Scratch
+    members: DataFrame, load: Column, compare: Callable[[pa.Table], pa.Table], scratch: Scratch, *, disjoint: bool = False
 ) -> DataFrame:
     """``(node, root)`` for all members that links inside clusters connect to a smaller id.
 
     ``members`` has ``id``, ``cluster`` and what ``compare`` reads; an id may be
-    in several clusters.  ``load`` is the share of a task that a member fills.
+    in several clusters, unless these are ``disjoint``.  ``load`` is the share of a task that a member fills.
     ``compare`` gets the members of one or more clusters and returns ``(a, b)``,
     a member and the smallest id it is connected to there.
     """
@@ -67,9 +67,24 @@ def linked_groups(
     sizes = scratch.keep(sizes.select("cluster", "n", "load", F.ceil("load").cast("int").alias("blocks")))
     packs = 1 + int(sizes.where("blocks = 1").agg(F.sum("load")).first()[0] or 0)
     small = members.join(sizes.where("blocks = 1").select("cluster"), "cluster", "left_semi")
-    links = compared(small.withColumn("task", F.pmod(F.xxhash64("cluster"), F.lit(packs))))
+    links = scratch.keep(compared(small.withColumn("task", F.pmod(F.xxhash64("cluster"), F.lit(packs)))))
+    whole = links.select(F.col("a").alias("node"), F.col("b").alias("root"))
     if sizes.where("blocks > 1").isEmpty():
-        return connected_components(links, scratch)
+        return whole if disjoint else connected_components(links, scratch)
+    if disjoint:  # what one task compared is final
+        return whole.unionByName(_large_groups(members, sizes, load, links.limit(0), compared, scratch))
+    return _large_groups(members, sizes, load, links, compared, scratch)
+
+
+def _large_groups(
+    members: DataFrame,
+    sizes: DataFrame,
+    load: Column,
+    links: DataFrame,
+    compared: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+) -> DataFrame:
+    """``(node, root)`` over ``links`` and those inside clusters that are larger than a task."""
 
     large = scratch.keep(members.join(sizes.where("blocks > 1").drop("load"), "cluster").withColumn("load", load))
     visits = F.explode(_visits(F.lit(True), F.col("n"), 0)).alias("block")

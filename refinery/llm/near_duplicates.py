@@ -199,7 +199,7 @@ def near_duplicates(
     near = only(texts, clusters.select("id")).dropDuplicates(["id"])
     shingled = shingle_sets(near, shingle).join(clusters, "id")
     load = F.lit(1 / BLOCK_DOCUMENTS) + F.size("shingles") / BLOCK_SHINGLES
-    roots = linked_groups(scratch.keep(shingled), load, _confirmed(percent), scratch)
+    roots = linked_groups(scratch.keep(shingled), load, _confirmed(percent), scratch, disjoint=True)
     return groups_of_all(signed, same, roots, id_col)
 
 

@@ -175,10 +175,11 @@ def _clusters(lists: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     return scratch.keep(with_roots(connected_components(scratch.keep(links), scratch)))
 
 
-def _compared(lists: DataFrame, scale: int, scratch: Scratch) -> DataFrame:
+def _compared(lists: DataFrame, scale: int, scratch: Scratch, *, disjoint: bool) -> DataFrame:
     """``(node, root)`` of documents whose lists in a cluster agree often enough."""
     load = F.lit(1 / TREE_DOCUMENTS) + F.size("shingles") / TREE_SHINGLES
-    return linked_groups(scratch.keep(lists.select("id", "cluster", "shingles", "least")), load, _joined(scale), scratch)
+    kept = scratch.keep(lists.select("id", "cluster", "shingles", "least"))
+    return linked_groups(kept, load, _joined(scale), scratch, disjoint=disjoint)
 
 
 def similar_documents(
@@ -206,10 +207,10 @@ def similar_documents(
     samples = lists.join(_clusters(lists, percent, scratch), "id").select(
         "id", F.xxhash64("cluster", "part").alias("cluster"), F.col("posts").alias("shingles"), least.alias("least")
     )
-    clusters = scratch.keep(with_roots(_compared(samples, 2, scratch)))
+    clusters = scratch.keep(with_roots(_compared(samples, 2, scratch, disjoint=False)))
     near = only(texts, clusters.select("id")).dropDuplicates(["id"])
     sets = shingle_sets(near, shingle).join(clusters, "id").withColumn("least", percent * F.size("shingles").cast("long"))
-    return groups_of_all(posted, same, _compared(sets, 100 + percent, scratch), id_col)
+    return groups_of_all(posted, same, _compared(sets, 100 + percent, scratch, disjoint=True), id_col)
 
 
 def similar_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
