@@ -28,6 +28,23 @@ def decode_raw(messages: DataFrame) -> DataFrame:
     return assess_raw(messages).where(F.col("reason").isNull()).select(*IDENTITY, *MEASUREMENT_COLUMNS)
 
 
+def valid_raw(messages: DataFrame) -> DataFrame:
+    """Valid raw messages as they came, envelope and bytes unchanged."""
+    assessed = messages.withColumn("_assessment", raw_message_assessment(F.col("value")))
+    return assessed.where(F.col("_assessment.reason").isNull()).drop("_assessment")
+
+
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One message per set with equal topic, partition, key and value bytes, however far apart they lie.
+
+    On a stream the sets seen so far are kept in state, as one digest each
+    rather than the bytes themselves; a restart goes on from there.
+    """
+    digest = F.sha2(F.concat(F.sha2(F.coalesce("key", F.lit(b"")), 256).cast("binary"), F.coalesce("value", F.lit(b""))), 256)
+    told_apart = messages.withColumn("_digest", F.unhex(digest))
+    return told_apart.dropDuplicates(["topic", "partition", "_digest"]).drop("_digest")
+
+
 def reject_raw(messages: DataFrame) -> DataFrame:
     """Invalid raw messages with the first reason that applies."""
     return assess_raw(messages).where(F.col("reason").isNotNull()).select(*IDENTITY, "reason")

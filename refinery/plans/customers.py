@@ -12,9 +12,10 @@ checkpoint folder (or ``workdir`` when given).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -318,18 +319,21 @@ def segment_string_index(spark: SparkSession, tables: str, workdir: str | None =
 
 
 def apply_daily_upserts(spark: SparkSession, landing: DataFrame, root: str) -> str:
-    """Add the survivors of every arrival day not yet applied, and log those days.
+    """Add the survivors of every arrival day that has new rows, and log what was read.
 
     Each day leaves one row per customer in a partition of its own; silver is
-    the latest version over all days.  A day is logged after its partition is
-    complete, so a rerun or restart skips logged days and rewrites only the
-    partitions of days whose log entry is missing.  Returns the path of the
-    daily survivors.
+    the latest version over all days.  A day is logged with its number of rows
+    after its partition is complete.  A rerun or restart skips days whose
+    number is unchanged and rewrites the partitions of the others, so rows that
+    land later on a logged day are taken in.  Returns the path of the daily
+    survivors.
     """
     log_path, changes = join(root, "applied_batches"), join(root, "daily_versions")
-    log = read_written(spark, log_path, StructType().add("batch_date", DateType()))
+    log = read_written(spark, log_path, StructType().add("batch_date", DateType()).add("landed_rows", LongType()))
+    log = log.groupBy("batch_date").agg(F.max("landed_rows").alias("landed_rows"))
     dated = landing.withColumn("batch_date", F.to_date("ingested_at")).where("batch_date is not null")
-    days = dated.select("batch_date").distinct().join(F.broadcast(log), "batch_date", "left_anti").collect()
+    landed = dated.groupBy("batch_date").agg(F.count(F.lit(1)).alias("landed_rows"))
+    days = landed.join(log, ["batch_date", "landed_rows"], "left_anti").collect()
     if days:
         new_days = F.col("batch_date").isin([row.batch_date for row in days])
         first = min(row.batch_date for row in days).isoformat()
@@ -344,7 +348,7 @@ def apply_daily_upserts(spark: SparkSession, landing: DataFrame, root: str) -> s
         survivors.repartition("batch_date", F.pmod(F.xxhash64("user_id"), F.lit(FILES_PER_DAY))).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(changes)
-        spark.createDataFrame(days, "batch_date date").coalesce(1).write.mode("append").parquet(log_path)
+        spark.createDataFrame(days, "batch_date date, landed_rows long").coalesce(1).write.mode("append").parquet(log_path)
     return changes
 
 
@@ -429,8 +433,9 @@ def train_and_record(
     num_trees: int = 50,
     max_depth: int = 5,
     seed: int = 42,
+    also: Sequence[Column] = (),
 ) -> RegressorRun:
-    """Fit on gold, save the model, score the training rows, append a run record.
+    """Fit on gold, save the model, score the training rows, append a run record that begins with ``also``.
 
     The metrics describe the training rows, which is what the run records.
     Runs of all sessions share one table under the configured checkpoint
@@ -445,6 +450,7 @@ def train_and_record(
     predictions = model.transform(training).select(*SCORED_COLUMNS)
     runs_path = runs_path or runs_table(spark)
     record = regression_metrics(predictions, REGRESSOR_LABEL, "prediction").select(
+        *also,
         F.lit(EXPERIMENT).alias("experiment"),
         F.lit(run_id).alias("run_id"),
         F.lit(num_trees).cast("int").alias("num_trees"),

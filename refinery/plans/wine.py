@@ -166,11 +166,13 @@ def split_labelled(
     samples: DataFrame, *, seed: int = SEED, max_rows: int = MAX_TRAINING_ROWS
 ) -> tuple[DataFrame, DataFrame]:
     """The forest's training rows and the held-out fifth of the complete, labelled samples."""
-    _, chosen, held_out = _split_and_choose(samples, seed, max_rows)
+    _, chosen, held_out = split_for_training(samples, seed, max_rows)
     return chosen, held_out
 
 
-def _split_and_choose(samples: DataFrame, seed: int, max_rows: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_for_training(
+    samples: DataFrame, seed: int = SEED, max_rows: int = MAX_TRAINING_ROWS
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """All training rows, those for the forest, and the held-out ones.
 
     Beyond ``max_rows`` training rows, about that many are chosen for the forest
@@ -193,7 +195,7 @@ def _split_and_choose(samples: DataFrame, seed: int, max_rows: int) -> tuple[Dat
 
 def train_preprocessor(samples: DataFrame, root: str, *, max_rows: int = MAX_TRAINING_ROWS) -> str:
     """Fit and save only the classifier's preprocessing half; returns its path."""
-    training, _, _ = _split_and_choose(samples, SEED, max_rows)
+    training, _, _ = split_for_training(samples, SEED, max_rows)
     return save_model(fit_preprocessor(training), join(root, "models", "preprocessor"))
 
 
@@ -208,7 +210,7 @@ def train_grade_model(
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> TrainedClassifier:
     """Split, fit on the training side, save, and score the held-out side."""
-    training, chosen, held_out = _split_and_choose(samples, seed, max_rows)
+    training, chosen, held_out = split_for_training(samples, seed, max_rows)
     preprocessor = fit_preprocessor(training)
     forest = grade_classifier(num_trees=num_trees, max_depth=max_depth, seed=seed, num_features=COMPONENTS).fit(
         preprocessor.transform(chosen)

@@ -66,20 +66,26 @@ def no_headers() -> Column:
     return F.from_json(F.lit("[]"), ArrayType(HEADER))
 
 
-def origin_headers(partition: Column, offset: Column) -> Column:
+def origin_headers(partition: Column, offset: Column, topic: Column | None = None) -> Column:
     """Headers that carry a source message's place, which a broker does not keep for messages derived from it."""
+    places = {"partition": partition, "offset": offset} | ({} if topic is None else {"topic": topic})
     return F.array(
         *(
             F.struct(F.lit(f"source_{name}").alias("key"), F.encode(value.cast("string"), "UTF-8").alias("value"))
-            for name, value in (("partition", partition), ("offset", offset))
+            for name, value in places.items()
         )
     )
 
 
+def carried(name: str) -> Column:
+    """What a message's headers say of its source's ``topic``, ``partition`` or ``offset``; null if nothing."""
+    found = F.filter("headers", lambda h: h["key"] == f"source_{name}")
+    return F.decode(F.get(found, F.lit(0))["value"], "UTF-8")
+
+
 def origin(name: str) -> Column:
     """``partition`` or ``offset`` of the message that one was derived from, else its own."""
-    carried = F.filter("headers", lambda h: h["key"] == f"source_{name}")
-    return F.coalesce(F.decode(F.get(carried, F.lit(0))["value"], "UTF-8").cast("bigint"), F.col(name))
+    return F.coalesce(carried(name).cast("bigint"), F.col(name))
 
 
 def _from_kafka(df: DataFrame) -> DataFrame:

@@ -33,7 +33,17 @@ from refinery.plans.wine import (
     train_preprocessor,
 )
 from refinery.sources.tables import read_written
-from refinery.sources.topics import ENVELOPE_SCHEMA, Topic, envelope, origin, origin_headers, publish_stream, read_topic, stream_topic
+from refinery.sources.topics import (
+    ENVELOPE_SCHEMA,
+    Topic,
+    carried,
+    envelope,
+    origin,
+    origin_headers,
+    publish_stream,
+    read_topic,
+    stream_topic,
+)
 from refinery.streaming.runner import drain, newest_version, publish_versions
 from refinery.workspace import join, new_workspace
 
@@ -42,6 +52,7 @@ MODEL_INPUT_SCHEMA = StructType(
     [StructField("raw", RAW_STRUCT), StructField("data", ArrayType(ArrayType(DoubleType())))]
 )
 RESULT_SCHEMA = StructType([StructField("quality", IntegerType()), StructField("raw", RAW_STRUCT)])
+CLEAN_TOPIC = f"{RAW_TOPIC}_clean"
 IDENTITY = ("topic", "partition", "offset")
 COUNT_SCHEMA = StructType([StructField("grade", StringType()), StructField("messages", LongType())])
 FEED_SCHEMA = StructType(
@@ -150,6 +161,17 @@ def run_preprocessing(spark: SparkSession, source: Topic, preprocessor, ws: Work
     return out
 
 
+def run_cleaning(spark: SparkSession, source: Topic, ws: Workspace) -> Topic:
+    """Raw topic -> valid messages, each delivery once -> clean topic; headers name the source message."""
+    first = msg.first_deliveries(msg.valid_raw(stream_topic(spark, source)))
+    place = {"partition": F.col("partition"), "offset": F.col("offset")}
+    headers = origin_headers(**place, topic=F.col("topic"))
+    cleaned = first.select(*envelope(CLEAN_TOPIC, F.col("key"), F.col("value"), **place, headers=headers))
+    out = ws.topic(CLEAN_TOPIC)
+    drain(publish_stream(cleaned, out, ws.checkpoint("clean")), "clean", ws.trigger)
+    return out
+
+
 def run_quarantine(spark: SparkSession, source: Topic, ws: Workspace) -> str:
     """Raw topic -> rejected messages with their reason -> quarantine table."""
     rejected = msg.reject_raw(stream_topic(spark, source))
@@ -240,6 +262,18 @@ def stream_topic_read(spark: SparkSession, tables: str, workdir: str | None = No
     return read_written(spark, path, ENVELOPE_SCHEMA)
 
 
+def stream_clean_topic(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """The clean topic: every valid raw measurement message once, with the message it came from."""
+    ws = Workspace(workdir or new_workspace(spark, "clean_topic"))
+    return read_topic(spark, run_cleaning(spark, raw_topic(tables), ws)).select(
+        "key",
+        "value",
+        carried("topic").alias("source_topic"),
+        carried("partition").cast("int").alias("source_partition"),
+        carried("offset").cast("bigint").alias("source_offset"),
+    )
+
+
 def stream_preprocess(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """Valid raw messages with their projected features, via the ``model_input`` topic."""
     ws = Workspace(workdir or new_workspace(spark, "stream_preprocess"))
