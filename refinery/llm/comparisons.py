@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.components import connected_components
-from refinery.llm.storage import Scratch
+from refinery.llm.storage import only, Scratch, without
 
 PIVOTS = 16
 
@@ -135,6 +135,15 @@ def of_leaders(signed: DataFrame, same: DataFrame) -> DataFrame:
     return signed.join(same.select(F.col("first").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
 
 
+def of_leaders_in_place(signed: DataFrame, same: DataFrame, scratch: Scratch) -> DataFrame:
+    """As ``of_leaders``, for wide rows: only those of copies and of repeated ids are moved."""
+    copies = signed.select("id", *_SET).join(same, _SET).where("id <> first").select("id")
+    repeated = signed.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    odd = scratch.keep(copies.unionByName(repeated).where("id is not null").distinct())
+    usual = without(signed.where("id is not null and n_shingles > 0"), odd)
+    return usual.unionByName(of_leaders(only(signed, odd), same))
+
+
 def groups_of_all(signed: DataFrame, same: DataFrame, roots: DataFrame, id_col: str) -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` of every row, from the groups of the distinct sets."""
     component = F.coalesce("root", "node")

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.comparisons import equal_sets, groups_of_all, linked_groups, of_leaders
+from refinery.llm.comparisons import equal_sets, groups_of_all, linked_groups, of_leaders_in_place
 from refinery.llm.components import connected_components, with_roots
 from refinery.llm.storage import only, Scratch
 from refinery.llm.text import list_column, runs, set_sums, shingle_sets, shingles, slices, SPACED
@@ -200,8 +200,9 @@ def similar_documents(
     posted = scratch.keep(texts.mapInArrow(_posted(shingle, percent), _POSTED))
     same = scratch.keep(equal_sets(posted))
     kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("part"), F.col(c).alias("posts")) for k, c in enumerate(_KINDS))))
-    lists = of_leaders(posted, same).select("id", "n_shingles", kinds.alias("kind")).select("id", "n_shingles", "kind.*")
-    lists = scratch.keep(lists.where(F.size("posts") > 0))
+    leaders = of_leaders_in_place(posted, same, scratch)
+    lists = leaders.select("id", "n_shingles", kinds.alias("kind")).select("id", "n_shingles", "kind.*")
+    lists = lists.where(F.size("posts") > 0)
     # Of the n-grams that order a set, a partner misses no more than of the whole set.
     least = F.size("posts") - F.expr(f"n_shingles * {100 - percent} div 100")
     samples = lists.join(_clusters(lists, percent, scratch), "id").select(

@@ -48,10 +48,18 @@ class Scratch:
 SENT_IDS = 250_000
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def only(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """``rows`` whose ``id`` is in ``ids``."""
-    few = ids.count() <= SENT_IDS
-    return rows.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    return rows.join(_sent(ids), "id", "left_semi")
+
+
+def without(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` whose ``id`` is not in ``ids``."""
+    return rows.join(_sent(ids), "id", "left_anti")
 
 
 FILTER_BITS = 1 << 24

@@ -61,10 +61,28 @@ def url_tokens(url: Column) -> Column:
     return F.coalesce(F.filter(tokens, lambda t: ~t.isin("host:", "path:")), F.array().cast("array<string>"))
 
 
+def _told_apart(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rows with one token, the least, for all tokens that are in exactly the same rows.
+
+    Rules that differ only in such tokens fit the same examples, and their
+    number doubles with each of them.
+    """
+    rows = scratch.keep(rows.withColumn("row", F.expr("uuid()")))
+    posted = rows.select("row", F.explode("tokens").alias("token"))
+    places = posted.groupBy("token").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("a"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("b")
+    )
+    least = places.groupBy("n", "a", "b").agg(F.min("token").alias("token"))
+    kept = posted.join(least.select("token"), "token", "left_semi").groupBy("row").agg(F.collect_list("token").alias("kept"))
+    none = F.array().cast("array<string>")
+    return rows.join(kept, "row", "left").select(F.coalesce("kept", none).alias("tokens"), "verdict")
+
+
 def mine_rules(labelled: DataFrame, scratch: Scratch) -> DataFrame:
     """``(tokens, verdict, confidence)`` of the reliable rules in rows of ``(tokens, verdict)``."""
     label = F.concat(F.lit("label:"), "verdict")
-    baskets = scratch.keep(labelled.where("verdict is not null").select(F.array_append("tokens", label).alias("items")))
+    examples = _told_apart(labelled.where("verdict is not null"), scratch)
+    baskets = scratch.keep(examples.select(F.array_append("tokens", label).alias("items")))
     support = min(1.0, max(MIN_SUPPORT, LEAST_EXAMPLES / max(1, baskets.count())))
     found = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets)
     rules = found.associationRules.where(F.col("consequent")[0].startswith("label:"))

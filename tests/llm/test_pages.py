@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from refinery.llm import html_text, url_filter
+from refinery.llm.storage import Scratch
 
 WORDS = "The river rose slowly over the fields, and the people of the town went up the hill. "
 
@@ -66,3 +67,16 @@ def test_mined_rules_need_all_their_tokens(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, [], labels).collect()}
     assert [got[k] for k in range(4)] == ["block", "allow", "allow", "allow"]
+
+
+def test_long_addresses_give_few_rules(spark):
+    # Made-up addresses: 25 folders that always occur together, under two hosts with opposite labels.
+    folders = "/".join(f"part{chr(97 + k)}" for k in range(25))
+    rows = [(f"https://{host}.net/{folders}/{k}", verdict) for k in range(40) for host, verdict in (("good", "allow"), ("bad", "block"))]
+    labelled = spark.createDataFrame(rows, "url string, verdict string")
+    tokens = labelled.select(url_filter.url_tokens(labelled.url).alias("tokens"), "verdict")
+    rules = url_filter.mine_rules(tokens, Scratch(spark, "rules")).collect()
+    assert 0 < len(rules) < 10
+    pages = spark.createDataFrame([(1, f"https://good.net/{folders}/99"), (2, "https://bad.net/x")], "page_id long, url string")
+    got = url_filter.judge_urls(pages, [], labelled).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "allow", 2: "block"}
