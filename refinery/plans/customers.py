@@ -52,6 +52,7 @@ from refinery.operators.summaries import frequency_index, segment_summary
 from refinery.sources.tables import (
     append_layer,
     clustered_rewrite,
+    lookup_rewrite,
     overwrite_layer,
     read_layer,
     read_parquet,
@@ -219,6 +220,15 @@ def gold_file_ranges(spark: SparkSession, tables: str, workdir: str | None = Non
     )
 
 
+def silver_lookup_layout(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
+    """Silver laid out for readers who look up a customer or a purchase date, with the file of each row."""
+    layers = Layers(workdir or new_workspace(spark, "silver_lookup"))
+    bronze_job(spark, tables, layers)
+    path = join(layers.root, "silver_lookup")
+    lookup_rewrite(silver_job(spark, layers), path, "purchase_date", "user_id", source=layers.silver)
+    return read_layer(spark, path).select(*SILVER_COLUMNS, F.col("_metadata.file_name").alias("file"))
+
+
 def landing_column_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, nulls and distinct values of every landing column."""
     return column_profile(read_landing(spark, tables))

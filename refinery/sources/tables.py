@@ -9,10 +9,11 @@ connector is on the classpath.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,28 +62,44 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
-def read_text_lines(spark: SparkSession, folder: str, file_glob: str = "*.txt") -> DataFrame:
-    """Text files under ``folder`` as ``(log_file, line_no, line)`` rows.
+def load_text_lines(spark: SparkSession, folder: str, path: str, file_glob: str = "*.txt") -> DataFrame:
+    """Load text files below ``folder`` into a table at ``path``; returns ``(log_file, line_no, line)`` rows.
 
-    ``log_file`` is the path relative to ``folder`` and ``line_no`` counts
-    from 1; a final newline does not add an empty line.  Each file is read
-    whole into one row and then exploded, so line numbers need no global
-    ordering; the work spreads over files, not within one file.
+    ``log_file`` is the file's path relative to ``folder``.  Only a line feed
+    ends a line, so carriage returns and empty lines are kept; ``line_no``
+    counts from 1.  Spark reads a large file in pieces, so the table keeps each
+    line's place within its piece, and the number of lines in all earlier
+    pieces of the file is added to it.  Files without any line give no rows.
     """
-    base = F.regexp_replace(F.lit(folder.rstrip("/") + "/"), r"^file:", "")
-    texts = (
+    if contains(path, folder) or contains(folder, path):
+        raise ValueError(f"refusing to load {folder!r} into {path!r}: they overlap")
+    read = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", file_glob)
-        .text(folder, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+        .option("lineSep", "\n")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
     )
-    relative = F.regexp_replace(F.col("path"), r"^file:", "")
-    relative = F.when(F.startswith(relative, base), F.substring(relative, F.length(base) + 1, 1 << 30)).otherwise(
-        F.col("path")
+    # Written before they are counted: a second read might cut the files differently.
+    overwrite_layer(read, path, sources=[folder])
+    lines = read_parquet(spark, path, read.schema)
+    pieces = lines.groupBy("file", "piece").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    starts = pieces.select(
+        "file", "piece", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")
+    )
+    base = re.sub(r"^[A-Za-z][\w+.-]*:(//[^/]*)?", "", folder).rstrip("/") + "/"
+    # Paths arrive percent-encoded; a plus sign stands for itself in them.
+    full = F.url_decode(F.replace(F.col("file"), F.lit("+"), F.lit("%2B")))
+    relative = F.substring(full, F.instr(full, base) + F.length(F.lit(base)), F.length(full))
+    return lines.join(starts, ["file", "piece"]).select(
+        relative.alias("log_file"), (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line"
     )
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = texts.select(relative.alias("log_file"), F.posexplode(F.split(body, "\n")).alias("pos", "line"))
-    return lines.select("log_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def read_layer(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -146,3 +163,36 @@ def clustered_rewrite(
     # Rows with a null key are appended by a second write, so they can never
     # share a file with a non-null range (a single job may merge partitions).
     nulls.repartition(num_files, *df.columns).write.format(fmt).mode("append").save(path)
+
+
+def lookup_rewrite(
+    df: DataFrame,
+    path: str,
+    first: str,
+    second: str,
+    *,
+    least_files: int = 64,
+    rows_per_file: int = 2_000_000,
+    source: str | None = None,
+) -> None:
+    """Rewrite ``df`` to a new location so that filters on either of two columns skip most files.
+
+    Rows are cut into stripes of ``first`` values, about as many as half the
+    number of files has as its square root, and each stripe into files by
+    ranges of ``second``.  A value of either column then lies in the range of
+    few files.  Rows without a ``first`` value form a stripe of their own, and a
+    very common value is spread over as many files as its rows need.
+    """
+    if source is not None and (contains(path, source) or contains(source, path)):
+        raise ValueError(f"refusing to rewrite {source!r} onto itself")
+    rows = df.count()
+    files = max(1, min(least_files, rows // 16), math.ceil(rows / rows_per_file))
+    stripes = max(1, round(math.sqrt(files / 2)))
+    shares = [k / stripes for k in range(1, stripes)]
+    stripe = F.lit(1)
+    if shares:
+        limits = [v for v in df.agg(F.percentile_approx(first, shares)).first()[0] or [] if v is not None]
+        for limit in sorted(set(limits)):
+            stripe = stripe + (F.col(first) > F.lit(limit)).cast("int")
+    laid_out = df.repartitionByRange(files, F.coalesce(stripe, F.lit(0)), F.col(second))
+    laid_out.sortWithinPartitions(second, first).write.mode("overwrite").parquet(path)

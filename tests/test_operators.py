@@ -275,9 +275,9 @@ def test_daily_upserts_resume_and_rerun(spark, workdir):
     assert {k: tuple(v) for k, v in silver.items()} == batch
 
 
-def test_read_text_lines_numbers_lines_per_file(spark, workdir):
+def test_runs_of_loaded_log_files(spark, workdir):
     from refinery.operators import runlogs
-    from refinery.sources.tables import read_text_lines
+    from refinery.sources.tables import load_text_lines
 
     folder = os.path.join(workdir, "logs")
     os.makedirs(os.path.join(folder, "c1"))
@@ -293,7 +293,7 @@ def test_read_text_lines_numbers_lines_per_file(spark, workdir):
         f.write("\r\n".join(block) + "\r\n")
     with open(os.path.join(folder, "c1", "three_node.txt"), "w") as f:
         f.write("\n".join(block + block[:2]))
-    lines = read_text_lines(spark, folder)
+    lines = load_text_lines(spark, folder, os.path.join(workdir, "lines"))
     counts = {r["log_file"]: r["n"] for r in lines.groupBy("log_file").agg(F.count("*").alias("n")).collect()}
     assert counts == {"c1/one_node.txt": 6, "c1/three_node.txt": 8}
     runs = runlogs.parse_runs(lines).collect()
