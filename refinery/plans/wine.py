@@ -46,7 +46,8 @@ TEST_FRACTION = 0.2
 COMPONENTS = 6
 PUBLISH_SHARDS = 2
 PREPROCESSOR_STAGES = 4
-TRAINING_PARTITIONS = 4
+#: The forest is fitted in one task per so many rows, in four at least.
+TRAINING_ROWS_PER_TASK = 4_000
 #: Labelled samples that the classifier is fitted on at most; every held-out sample is scored.
 MAX_TRAINING_ROWS = 200_000
 
@@ -177,19 +178,21 @@ def split_for_training(
 
     Beyond ``max_rows`` training rows, about that many are chosen for the forest
     by a seeded hash of their ids; the preprocessor is fitted on all of them.  The forest's bootstrap weights are drawn row by row in
-    each partition, so the rows are laid out by id in a fixed number of sorted
-    partitions, which makes fits repeatable.
+    each partition, so the rows are laid out by id in sorted partitions, whose
+    number follows from that of the rows alone.  That makes fits repeatable.
     """
     labelled = complete_measurements(samples).where(F.col("quality").isNotNull())
     side = train_test_sides(labelled, "sample_id", TEST_FRACTION, seed)
     labelled = labelled.withColumn("_side", side).withColumn("_label", F.col("quality").cast("double"))
     training = labelled.where(F.col("_side") == "train")
-    share = max_rows / max(1, training.count())
+    rows = training.count()
+    share = max_rows / max(1, rows)
     chosen = training
     if share < 1:
         draw = F.pmod(F.xxhash64("sample_id", F.lit(seed)), F.lit(1 << 30)) / (1 << 30)
         chosen = training.where(draw < share)
-    chosen = chosen.repartition(TRAINING_PARTITIONS, "sample_id").sortWithinPartitions("sample_id")
+    tasks = max(4, min(rows, max_rows) // TRAINING_ROWS_PER_TASK)
+    chosen = chosen.repartition(tasks, "sample_id").sortWithinPartitions("sample_id")
     return training if share < 1 else chosen, chosen, labelled.where(F.col("_side") == "test")
 
 
