@@ -43,12 +43,14 @@ def exact_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         .withColumn("run", F.spark_partition_id())
     )
     best = F.struct((-F.col("points")).alias("shorter"), F.col("id").isNull().alias("no_id"), "id")
-    levels = [digests.groupBy(*_TEXT, "run").agg(F.min(best).alias("best"), F.count("*").alias("size"))]
+    # Each level is read twice, by the merge above it and on the way down, so it is written once.
+    levels = [scratch.keep(digests.groupBy(*_TEXT, "run").agg(F.min(best).alias("best"), F.count("*").alias("size")))]
     runs = (digests.agg(F.max("run")).first()[0] or 0) + 1
     while runs > 1:
         runs = -(-runs // FAN_IN)
         merged = levels[-1].withColumn("run", F.floor(F.col("run") / FAN_IN).cast("int"))
-        levels.append(merged.groupBy(*_TEXT, "run").agg(F.min("best").alias("best"), F.sum("size").alias("size")))
+        merged = merged.groupBy(*_TEXT, "run").agg(F.min("best").alias("best"), F.sum("size").alias("size"))
+        levels.append(scratch.keep(merged))
 
     found = levels[-1].where("size > 1").select(*_TEXT, "run", F.col("best.id").alias("keep_id"), "size")
     for level in reversed(levels[:-1]):
