@@ -138,6 +138,19 @@ def test_mix_repeats_documents_by_rate(spark, rows):
     assert max(copies.values()) <= 2
 
 
+def test_mix_takes_about_the_target_of_each_source(spark):
+    rng = random.Random(9)
+    made_up = [(k, "w " * rng.randint(1, 80), ["a", "b", "c", None][min(k % 7, 3)], "clutter", 0) for k in range(4000)]
+    docs = spark.createDataFrame(made_up, DOCS)
+    taken = defaultdict(int)
+    for row in mixing.mix(docs, [3, 1, 2], share=1.5).collect():
+        taken[row.source] += len(row.text.split())
+    _, rates = mixing.source_rates(docs, [3, 1, 2], share=1.5)
+    targets = {r.name: (r.target, r.source_size) for r in rates.collect()}
+    assert any(abs(target - size) > size / 4 for target, size in targets.values())
+    assert all(taken[source] == pytest.approx(target, rel=0.02) for source, (target, _) in targets.items())
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -80,3 +80,9 @@ def test_long_addresses_give_few_rules(spark):
     pages = spark.createDataFrame([(1, f"https://good.net/{folders}/99"), (2, "https://bad.net/x")], "page_id long, url string")
     got = url_filter.judge_urls(pages, [], labelled).collect()
     assert {r.page_id: r.verdict for r in got} == {1: "allow", 2: "block"}
+
+
+def test_empty_tables_give_no_rows(spark, model):
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    assert html_text.extract_text(none, model).count() == html_text.extract_text(none, None).count() == 0
+    assert url_filter.judge_urls(none, [("org", "/")]).count() == 0
