@@ -77,5 +77,12 @@ def run_live_accuracy(
     writer = matched.writeStream.outputMode("append").foreachBatch(_add_counts(counts, accuracy)).option(
         "checkpointLocation", ws.checkpoint("live_accuracy")
     )
-    drain(writer, "live_accuracy", ws.trigger)
+    # Every micro-batch opens the state of every partition, so a new stream gets no more partitions than cores.
+    # A restarted one keeps the number in its checkpoint.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), spark.sparkContext.defaultParallelism))
+    try:
+        drain(writer, "live_accuracy", ws.trigger)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     return counts, accuracy
