@@ -1,19 +1,15 @@
 """Documents whose n-gram sets are nearly equal, found by a join over a prefix tree.
 
-Sets are ordered rarest n-gram first.  Of two sets that are similar enough,
-each holds all but a few of the other's members, so their first few n-grams
-share one; documents that share such an n-gram form a cluster, and a document
-whose first few are all its own is in none.  To order large sets, only n-grams
-with a small hash are counted, a fixed share of them all.  Small sets are
-compared apart from large ones, by all their n-grams; those near the border
-are in both comparisons.
+A set is cut into parts by the hashes of its n-grams.  Two sets that are similar
+enough differ in a limited number of n-grams, hence of parts, so they have some
+whole parts in common.  Documents with an equal part form a cluster; one whose
+parts are all its own is in none.  Sets of about the same size have the same
+number of parts, and those near the upper border also post the parts of the next size.
 
 Within a cluster the sets are stored in a prefix tree.  It is traversed once
 for all documents: what a document has in common with a path is counted once
 for all sets that begin with that path, and a document leaves a subtree when
-the remaining lengths there can no longer make the sets similar.  This is done
-first with the n-grams that order the sets, which splits clusters of documents
-that have little in common, and then with the full sets.
+the remaining lengths there can no longer make the sets similar.
 """
 
 from __future__ import annotations
@@ -22,30 +18,68 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.comparisons import equal_sets, groups_of_all, linked_groups, of_leaders_in_place
 from refinery.llm.components import connected_components, with_roots
 from refinery.llm.storage import only, Scratch
-from refinery.llm.text import list_column, runs, set_sums, shingle_sets, shingles, slices, SPACED
+from refinery.llm.text import gram_hash, list_column, runs, set_sums, shingle_sets, shingles, slices, SPACED
 from refinery.sources.tables import read_parquet, table_path
 
 #: Documents and n-grams that one task compares on average.
 TREE_DOCUMENTS = 2_000
 TREE_SHINGLES = 1_000_000
-#: Smallest set that is ordered by a share of its n-grams.
-LARGE_SET = 250
-_POSTED = "id long, n_shingles long, set_a long, set_b long, small array<long>, large array<long>"
-_KINDS = ("small", "large")
+#: The largest set of a size class is at most so many times as large as the smallest.
+CLASS_WIDTH = 1.4
+_POSTED = "id long, n_shingles long, set_a long, set_b long, parts array<long>"
 
 
-def _posted(shingle: int, percent: int):
-    """The n-grams by which each set is ordered: they hold the rarest that a partner must share.
+def _size_classes(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each class its smallest size, the most parts in which two similar sets differ, and the number of parts.
 
-    Those of small sets are odd numbers, those of large sets even ones.
+    A class has so many parts that few are empty even in its smallest sets, beyond those that may differ.
+    """
+    sizes = [1]
+    while sizes[-1] < 1 << 40:
+        sizes.append(max(sizes[-1] + 1, int(sizes[-1] * CLASS_WIDTH)))
+    least, most = np.array(sizes[:-1]), np.array(sizes[1:]) - 1
+    differ = 2 * most * (100 - percent) // (100 + percent)
+    parts = differ + 2.0
+    for _ in range(30):
+        parts = np.minimum(differ + 2 + parts * np.exp(-least / parts), differ + 2 + 2 * most)
+    return least, differ, parts.astype(np.int64)
+
+
+def _largest_parts(
+    hashes: np.ndarray, row: np.ndarray, kind: np.ndarray, differ: np.ndarray, parts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the largest parts of each set, one more than may differ, and the sets' rows.
+
+    ``kind`` is the class whose parts each row posts, -1 for none.  Equal parts have the same place in
+    the order of any set, so the largest one that two sets have in common is posted by both.
     """
-    limit = np.uint64(min((1 << 64) - 1, (1 << 64) * (100 - percent) // 60))
+    inside = kind[row] >= 0
+    hashes, row = hashes[inside], row[inside]
+    count = np.where(kind >= 0, parts[kind], 0)
+    first = np.cumsum(count) - count
+    part = (hashes % count[row].astype(np.uint64)).astype(np.int64)
+    cell, cells = first[row] + part, count.sum()
+    size = np.bincount(cell, minlength=cells)
+    # Sums of 64-bit hashes, by halves, which floating-point numbers hold exactly.
+    halves = hashes & np.uint64(0xFFFFFFFF), hashes >> np.uint64(32)
+    low, high = (np.bincount(cell, half, cells).astype(np.uint64) for half in halves)
+    row = np.repeat(np.arange(len(kind)), count)
+    place = np.arange(cells) - first[row]
+    keys = gram_hash([low + (high << np.uint64(32)), kind[row].astype(np.uint64), place.astype(np.uint64)])
+    order = np.lexsort((keys, -size, row))
+    order = order[place <= differ[kind[row]]]
+    return keys[order], row[order]
+
+
+def _posted(shingle: int, percent: int):
+    """The parts by which each set meets others, beside its size and sums that tell it from different ones."""
+    least, differ, parts = _size_classes(percent)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,19 +87,22 @@ def _posted(shingle: int, percent: int):
             for a, b in slices(texts):
                 hashes, row = shingles(texts[a:b], shingle, SPACED)
                 counts = np.bincount(row, minlength=b - a)
-                size = counts[row]
-                place = np.arange(len(row)) - (np.cumsum(counts) - counts)[row]
-                small = percent * size < 100 * LARGE_SET
-                large = (size >= LARGE_SET) & ((hashes < limit) | (place <= size * (100 - percent) // 100))
+                own, last = (np.searchsorted(least, n, side="right") - 1 for n in (counts, counts * 100 // max(1, percent)))
+                found = []
+                for further in range(int((last - own).max()) + 1):
+                    kind = np.where((own >= 0) & (own + further <= last), own + further, -1)
+                    kind[differ[kind] == 0] = -1  # only equal sets are similar there
+                    found.append(_largest_parts(hashes, row, kind, differ, parts))
+                keys, rows = (np.concatenate(column) for column in zip(*found, strict=True))
+                order = np.argsort(rows, kind="stable")
                 yield pa.record_batch(
                     [
                         batch.column(0)[a:b],
                         pa.array(counts),
                         *set_sums(hashes, row, b - a),
-                        list_column(hashes[small] | np.uint64(1), row[small], b - a),
-                        list_column(hashes[large] & ~np.uint64(1), row[large], b - a),
+                        list_column(keys[order], rows[order], b - a),
                     ],
-                    names=["id", "n_shingles", "set_a", "set_b", "small", "large"],
+                    names=["id", "n_shingles", "set_a", "set_b", "parts"],
                 )
 
     return post
@@ -138,8 +175,10 @@ def _joined(scale: int):
         lists = group["shingles"].chunk(0)
         bounds, values = lists.offsets.to_numpy(), lists.values.to_numpy()
         least = group["least"].to_numpy()
-        label = np.arange(len(ids))
-        starts = runs(group["cluster"].to_numpy())
+        clusters = group["cluster"].to_numpy()
+        fresh = np.r_[True, (ids[1:] != ids[:-1]) | (clusters[1:] != clusters[:-1])]
+        label = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]  # rows that repeat an id belong together
+        starts = runs(clusters)
         for a, b in zip(starts, np.r_[starts[1:], len(ids)], strict=True):
             row = np.repeat(np.arange(b - a), np.diff(bounds[a : b + 1]))
             own = label[a:b]
@@ -147,39 +186,18 @@ def _joined(scale: int):
                 met = np.unique(own[[which, *partners]])
                 if len(met) > 1:
                     own[np.isin(own, met)] = met[0]
-        moved = ids[label] != ids
+        moved = fresh & (ids[label] != ids)
         return pa.table({"a": ids[moved], "b": ids[label[moved]]})
 
     return join
 
 
-def _clusters(lists: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """``(id, cluster)`` of documents connected by one of the rarest n-grams that a partner must share.
-
-    ``lists`` has ``id, part, n_shingles, posts``: the n-grams that order a set, for each comparison it is part of.
-    """
-    posts = lists.select("id", "part", F.explode("posts").alias("key"))
-    shared = posts.groupBy("key").agg(F.count("*").alias("df"), F.min("id").alias("first")).where("df > 1")
-    needed = F.expr(f"n_shingles * {100 - percent} div 100 + 1")  # one of so many is in every partner
-    own = F.col("posted") - F.size("shared")
-    rarest = F.slice(F.array_sort("shared"), 1, F.greatest(needed - own, F.lit(0)).cast("int"))
-    # The order of n-grams, by frequency and then hash, in one number; ``first`` tells the few equal ones apart.
-    order = F.shiftleft(F.least("df", F.lit((1 << 15) - 1)), 48) + F.shiftrightunsigned("key", 16)
-    links = (
-        posts.join(shared.select("key", order.alias("order"), "first"), "key")
-        .groupBy("id", "part")
-        .agg(F.collect_list(F.struct("order", "first")).alias("shared"))
-        .join(lists.select("id", "part", "n_shingles", F.size("posts").alias("posted")), ["id", "part"])
-        .select(F.col("id").alias("a"), F.explode(F.array_distinct(rarest["first"])).alias("b"))
-    )
-    return scratch.keep(with_roots(connected_components(scratch.keep(links), scratch)))
-
-
-def _compared(lists: DataFrame, scale: int, scratch: Scratch, *, disjoint: bool) -> DataFrame:
-    """``(node, root)`` of documents whose lists in a cluster agree often enough."""
-    load = F.lit(1 / TREE_DOCUMENTS) + F.size("shingles") / TREE_SHINGLES
-    kept = scratch.keep(lists.select("id", "cluster", "shingles", "least"))
-    return linked_groups(kept, load, _joined(scale), scratch, disjoint=disjoint)
+def _clusters(leaders: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(id, cluster)`` of documents connected by equal parts of their sets."""
+    posts = leaders.select("id", F.explode("parts").alias("key"))
+    first = F.min("id").over(Window.partitionBy("key"))
+    links = posts.select(F.col("id").alias("a"), first.alias("b")).where("a <> b")
+    return scratch.keep(with_roots(connected_components(links, scratch)))
 
 
 def similar_documents(
@@ -199,19 +217,12 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     posted = scratch.keep(texts.mapInArrow(_posted(shingle, percent), _POSTED))
     same = scratch.keep(equal_sets(posted))
-    kinds = F.explode(F.array(*(F.struct(F.lit(k).alias("part"), F.col(c).alias("posts")) for k, c in enumerate(_KINDS))))
-    leaders = of_leaders_in_place(posted, same, scratch)
-    lists = leaders.select("id", "n_shingles", kinds.alias("kind")).select("id", "n_shingles", "kind.*")
-    lists = lists.where(F.size("posts") > 0)
-    # Of the n-grams that order a set, a partner misses no more than of the whole set.
-    least = F.size("posts") - F.expr(f"n_shingles * {100 - percent} div 100")
-    samples = lists.join(_clusters(lists, percent, scratch), "id").select(
-        "id", F.xxhash64("cluster", "part").alias("cluster"), F.col("posts").alias("shingles"), least.alias("least")
-    )
-    clusters = scratch.keep(with_roots(_compared(samples, 2, scratch, disjoint=False)))
-    near = only(texts, clusters.select("id")).dropDuplicates(["id"])
-    sets = shingle_sets(near, shingle).join(clusters, "id").withColumn("least", percent * F.size("shingles").cast("long"))
-    return groups_of_all(posted, same, _compared(sets, 100 + percent, scratch, disjoint=True), id_col)
+    clusters = _clusters(of_leaders_in_place(posted, same, scratch), scratch)
+    sets = shingle_sets(only(texts, clusters.select("id")), shingle).where(F.size("shingles") > 0).join(clusters, "id")
+    sets = scratch.keep(sets.withColumn("least", percent * F.size("shingles").cast("long")))
+    load = F.lit(1 / TREE_DOCUMENTS) + F.size("shingles") / TREE_SHINGLES
+    roots = linked_groups(sets, load, _joined(100 + percent), scratch, disjoint=True)
+    return groups_of_all(posted, same, roots, id_col)
 
 
 def similar_corpus_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,6 +214,23 @@ def test_ngram_join_of_groups_larger_than_a_task_equals_brute_force(spark, monke
     assert {r.doc_id: r.component_id for r in got.collect()} == root
 
 
+def test_ngram_join_compares_only_documents_with_much_in_common(spark, monkeypatch):
+    """Made-up texts, each sharing a quarter with the next one; only the last is a near copy."""
+    compared = []
+
+    def linked_groups(members, *args, **kwargs):
+        compared.extend(r.id for r in members.select("id").collect())
+        return whole(members, *args, **kwargs)
+
+    whole = ngram_join.linked_groups
+    monkeypatch.setattr(ngram_join, "linked_groups", linked_groups)
+    texts = [(k, " ".join(f"w{k * 150 + j}" for j in range(200))) for k in range(60)]
+    docs = spark.createDataFrame([*texts, (90, texts[7][1] + " end")], "doc_id long, text string")
+    got = ngram_join.similar_documents(docs, shingle=3, percent=90).collect()
+    assert {r.doc_id: r.component_id for r in got if not r.kept} == {90: 7}
+    assert sorted(compared) == [7, 90]
+
+
 def test_similarity_joins_of_no_rows_and_repeated_ids(spark):
     for join in (near_duplicates.near_duplicates, ngram_join.similar_documents):
         assert join(spark.createDataFrame([], "doc_id long, text string")).count() == 0
