@@ -59,6 +59,14 @@ def test_deep_forest_learns_repeats_and_reloads_in_few_jobs(spark, workdir):
         assert {r.id: r["_prediction"] for r in other.transform(new).collect()} == found
 
 
+def test_rows_of_one_file_are_scored_in_several_tasks(spark):
+    rows = _rows(spark, np.arange(40).reshape(20, 2), [3, 5] * 10)
+    scored = DeepForest(3, 30, 1, 1).fit(rows).transform(rows.coalesce(1))
+    tasks = scored.select("_prediction", F.spark_partition_id().alias("task"))
+    assert tasks.count() == 20
+    assert tasks.select("task").distinct().count() == min(20, spark.sparkContext.defaultParallelism)
+
+
 def test_one_label_and_no_rows(spark):
     rows = _rows(spark, np.ones((5, 2)), [6] * 5)
     got = DeepForest(3, 30, 1, 1).fit(rows).transform(rows).select(F.collect_set("_prediction")).first()[0]
