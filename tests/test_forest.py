@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from refinery.operators.forest import _grown, DeepForest, DeepForestModel
+from refinery.operators.quantiles import _Target, _target_frame, select_ranks
 
 
 def _rows(spark, values, labels):
@@ -73,3 +74,12 @@ def test_one_label_and_no_rows(spark):
     assert got == [6.0]
     with pytest.raises(ValueError):
         DeepForest(3, 30, 1, 1).fit(rows.limit(0))
+
+
+def test_selecting_ranks_starts_no_python_workers(spark):
+    values = spark.range(1000).select(F.lit("v").alias("column_name"), F.col("id").cast("double").alias("value"))
+    assert select_ranks(values, [("v", 10), ("v", 1000)]) == [9.0, 999.0]
+    frame = _target_frame(spark, [_Target(0, "v", 3, 1.0, 2.0, 0.0, 9.0, below=1)])
+    assert frame.dtypes == [("tid", "int"), ("column_name", "string"), ("lo", "double"), ("hi", "double"), ("need", "bigint")]
+    assert [tuple(row) for row in frame.collect()] == [(0, "v", 1.0, 2.0, 2)]
+    assert "ExistingRDD" not in frame._jdf.queryExecution().executedPlan().toString()
