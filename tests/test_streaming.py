@@ -164,3 +164,24 @@ def test_stream_inference_counts_every_valid_message(spark, small_tables, workdi
     assert sum(r["messages"] for r in counts) == valid
     quarantined = spark.read.parquet(os.path.join(workdir, "tables", "quarantine")).count()
     assert quarantined + valid == spark.read.parquet(os.path.join(small_tables, "wine_messages.parquet")).count()
+
+
+def test_a_version_is_one_file_whose_rows_were_computed_in_several_tasks(spark, workdir):
+    batch = spark.range(0, 8, 1, 4).select("id", F.spark_partition_id().alias("task"))
+    runner.publish_versions(workdir)(batch, 0)
+    folder = os.path.join(workdir, "version=0")
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) == 1
+    assert spark.read.parquet(folder).select("task").distinct().count() == 4
+
+
+def test_counting_streams_keep_no_more_state_partitions_than_cores(spark, small_tables, workdir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        wine_streams.stream_grade_counts(spark, small_tables, workdir).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state = os.path.join(workdir, "checkpoints", "grade_counts", "state", "0")
+    parts = [name for name in os.listdir(state) if name.isdigit()]
+    assert len(parts) == min(40, spark.sparkContext.defaultParallelism)
