@@ -101,7 +101,8 @@ def _large_groups(
             (F.sum("n") - F.max("n")).alias("guests"),
             (F.sum("load") - F.max_by("load", F.struct("n", "root"))).alias("guest_load"),
         )
-        guests = scratch.keep(guests.where("guests > 0"))
+        # One row for each cluster larger than a task, so a few files hold them.
+        guests = scratch.keep(guests.where("guests > 0").coalesce(guests.sparkSession.sparkContext.defaultParallelism))
         left, most = guests.agg(F.sum("guests"), F.max("guest_load")).first()
         if not left:
             return roots

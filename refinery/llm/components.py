@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from refinery.llm.storage import Scratch
 
+LINKS_PER_FILE = 100_000
+
 
 def _with_least(links: DataFrame) -> DataFrame:
     """Links with ``least``, the smallest neighbour of ``a``."""
@@ -36,23 +38,31 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def _links_and_odd_nodes(links: DataFrame) -> tuple[int, int]:
+    """The number of links, and of nodes that hang under several others or under one that hangs itself."""
+    up = links.select(F.col("a").alias("node"), F.lit(1).alias("above"), F.lit(0).alias("below"))
+    down = links.select(F.col("b").alias("node"), F.lit(0).alias("above"), F.lit(1).alias("below"))
+    nodes = up.unionByName(down).groupBy("node").agg(F.sum("above").alias("above"), F.max("below").alias("below"))
+    return tuple(nodes.agg(F.sum("above"), F.count_if(F.col("above") + F.col("below") > 1)).first())
+
+
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``(node, root)`` for every node of ``links(a, b)``; root is its component's least node.
 
     Roots themselves are left out.  Large-star and small-star steps alternate
-    until nothing changes; each handles one row per link, however many links
+    until only stars are left; each handles one row per link, however many links
     meet in a node.
     """
     links = scratch.keep(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
-    state = None
+    cores = links.sparkSession.sparkContext.defaultParallelism
     while True:
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_000_007)).first()
-        if seen == state:
+        n, odd = _links_and_odd_nodes(links)
+        if not odd:
             return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = seen
-        links = scratch.keep(_small_star(_large_star(links)))
+        # Links never become more, so few are not written to a file for every shuffle partition.
+        links = scratch.keep(_small_star(_large_star(links)).coalesce(max(cores, n // LINKS_PER_FILE)))
 
 
 def with_roots(roots: DataFrame) -> DataFrame:

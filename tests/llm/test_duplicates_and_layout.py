@@ -9,8 +9,10 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from refinery.llm import exact_duplicates, mixing, near_duplicates, ngram_join, sharding
+from refinery.llm.components import connected_components
 from refinery.llm.storage import Scratch
 
 DOCS = "doc_id long, text string, source string, id string, size long"
@@ -236,3 +238,12 @@ def test_similarity_joins_of_no_rows_and_repeated_ids(spark):
         assert join(spark.createDataFrame([], "doc_id long, text string")).count() == 0
         twice = spark.createDataFrame([(1, "a b c d e f g"), (1, "a b c d e f g"), (None, None)], "doc_id long, text string")
         assert sorted((r.doc_id or 0, r.component_id) for r in join(twice).collect())[1:] == [(1, 1), (1, 1)]
+
+
+def test_components_of_stars_are_found_without_a_further_round(spark):
+    scratch = Scratch(spark, "stars")
+    stars = spark.createDataFrame([(5, 1), (1, 7), (9, 8), (9, 8), (3, 3)], "a long, b long")
+    assert {tuple(row) for row in connected_components(stars, scratch).collect()} == {(5, 1), (7, 1), (9, 8)}
+    assert scratch._tables == 1
+    path = spark.range(20, 40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {tuple(row) for row in connected_components(path, scratch).collect()} == {(k, 20) for k in range(21, 41)}
