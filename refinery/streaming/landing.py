@@ -5,7 +5,7 @@ file sink, whose commit log makes each row land exactly once across
 restarts.
 
 ``stream_segment_summary`` keeps the gold summary current as versions
-arrive.  Spark's own aggregation state holds each customer's latest version;
+arrive.  Spark's own aggregation state holds each customer's latest version, on disk;
 after each micro-batch the summary over all customers is published anew.  A
 micro-batch reads the state of every customer, so batches should be large.
 """
@@ -19,9 +19,9 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from refinery.operators.cleaning import fill_defaults, latest_version
 from refinery.operators.summaries import segment_summary
-from refinery.plans.customers import LANDING_SCHEMA, LANDING_TABLE, SILVER_DEFAULTS, VERSION_ORDER, clean_versions
+from refinery.plans.customers import LANDING_SCHEMA, LANDING_TABLE, SILVER_DEFAULTS, VERSION_ORDER, clean_versions, read_landing
 from refinery.sources.tables import read_written, streamed_table_path
-from refinery.streaming.runner import drain, newest_version, publish_versions
+from refinery.streaming.runner import drain, large_state, newest_version, publish_versions
 from refinery.workspace import join, new_workspace
 
 SUMMARY_SCHEMA = StructType(
@@ -62,8 +62,13 @@ def bronze_stream_ingest(spark: SparkSession, tables: str, workdir: str | None =
     return read_written(spark, bronze, LANDING_SCHEMA)
 
 
-def maintain_summary(stream: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object] | None = None) -> None:
-    """Publish the segment summary to ``path`` after each micro-batch of landing rows."""
+def maintain_summary(
+    stream: DataFrame, path: str, checkpoint: str, trigger: Mapping[str, object] | None = None, customers_expected: int = 0
+) -> None:
+    """Publish the segment summary to ``path`` after each micro-batch of landing rows.
+
+    A new stream's state is laid out for ``customers_expected``; it can hold more.
+    """
     customers = latest_version(clean_versions(stream), "user_id", VERSION_ORDER)
     publish = publish_versions(path)
 
@@ -71,12 +76,14 @@ def maintain_summary(stream: DataFrame, path: str, checkpoint: str, trigger: Map
         publish(segment_summary(fill_defaults(batch, SILVER_DEFAULTS)), batch_id)
 
     writer = customers.writeStream.outputMode("complete").foreachBatch(summarise).option("checkpointLocation", checkpoint)
-    drain(writer, "segment_summary", trigger)
+    with large_state(stream.sparkSession, customers_expected):
+        drain(writer, "segment_summary", trigger)
 
 
 def stream_segment_summary(spark: SparkSession, tables: str, workdir: str | None = None) -> DataFrame:
     """The gold segment summary maintained from the landing stream."""
     root = workdir or new_workspace(spark, "segment_stream")
     path = join(root, "summary")
-    maintain_summary(landing_stream(spark, tables), path, join(root, "checkpoints", "summary"))
+    landed = read_landing(spark, tables).count()  # there are no more customers than rows
+    maintain_summary(landing_stream(spark, tables), path, join(root, "checkpoints", "summary"), customers_expected=landed)
     return newest_version(spark, path, SUMMARY_SCHEMA)

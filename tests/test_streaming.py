@@ -185,3 +185,14 @@ def test_counting_streams_keep_no_more_state_partitions_than_cores(spark, small_
     state = os.path.join(workdir, "checkpoints", "grade_counts", "state", "0")
     parts = [name for name in os.listdir(state) if name.isdigit()]
     assert len(parts) == min(40, spark.sparkContext.defaultParallelism)
+
+
+def test_large_summary_state_lies_on_disk_in_small_parts(spark, small_tables, workdir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = landing.landing_stream(spark, small_tables)
+    landing.maintain_summary(stream, f"{workdir}/summary", f"{workdir}/checkpoint", customers_expected=10_000_000)
+    with open(f"{workdir}/checkpoint/offsets/0") as file:
+        started = file.read()
+    assert "RocksDBStateStoreProvider" in started
+    assert '"spark.sql.shuffle.partitions":"20"' in started
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
