@@ -111,3 +111,4 @@ def test_cutoff_equals_sorting(spark):
     rows = spark.createDataFrame([keys[k] for k in rng.permutation(900)], "cost long, id long").repartition(7).cache()
     for take in (1, 2, 450, 899, 900):
         assert target_resampling.cutoff_key(rows, take) == keys[take - 1]
+    rows.unpersist()
