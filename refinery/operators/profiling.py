customer_version_history: shuffle whole landing rows twice, not three times

Symptom: The version history wrote 627 MB of shuffle for 61 MB of landing files (2.6 million rows), and read it again.
Evidence: Whole rows were shuffled to drop copies, again by customer and hour, and again by customer; finding late versions sent every customer's hours through a join, though 1.6 of 2.3 million had no earlier hour to compare with.
Fix: Copies stay in until a customer's versions are in order, where they show as periods of no length and are dropped; late_versions joins only hours that have an earlier one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 895 -> 560 s, shuffle 6.40 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 3856 -> 2250 s, shuffle 39.06 -> 21.99 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 6.36 GB, longest task 34 -> 11 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 829 -> 579 s, shuffle 6.40 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -76,9 +76,10 @@ def late_versions(
     one task.  Instead this is a two-level prefix scan: arrivals are cut
     into time buckets; the running maximum is taken inside each
     (key, bucket) partition, the per-bucket maxima are combined across
-    buckets with a small window, and the two are joined back.  Input must
-    hold one row per (key, arrival); null keys or events are left out.
-    Returns the input columns plus a boolean ``late``.
+    buckets with a small window, and the two are joined back.  A key's first
+    bucket has no earlier maximum, so it takes no part in the join.  Copies of
+    a row are flagged alike; null keys or events are left out.  Returns the
+    input columns plus a boolean ``late``.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(event).isNotNull())
     rows = rows.withColumn(
@@ -92,7 +93,7 @@ def late_versions(
     across = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prior_buckets = bucket_max.select(
         key, "_bucket", F.max("_bucket_max").over(across).alias("_prior_buckets")
-    )
+    ).where(F.col("_prior_buckets").isNotNull())
     joined = rows.join(prior_buckets, [key, "_bucket"], "left")
     prior = F.greatest(F.col("_prior_in_bucket"), F.col("_prior_buckets"))
     return joined.select(

@@ -292,6 +292,7 @@ def customer_version_history(spark: SparkSession, tables: str) -> DataFrame:
     A version enters when no newer one of its customer had landed before it.
     Deciding that is spread over a customer's arrival times; only entries,
     few of which a customer with unrelated values has, are put in order.
+    Copies stay in until then, which saves shuffling all rows to find them.
     """
     customer = F.coalesce(F.col("user_id").cast("string"), F.lit("none"))
     earliest = F.lit("0001-01-01").cast("timestamp_ntz")
@@ -299,11 +300,11 @@ def customer_version_history(spark: SparkSession, tables: str) -> DataFrame:
         read_landing(spark, tables)
         .withColumn("customer", customer)
         .withColumn("newest", F.coalesce("last_purchase", earliest))
-        .dropDuplicates(["customer", "ingested_at"])
     )
     entries = late_versions(landed, "customer", "ingested_at", "newest").where(~F.col("late"))
-    following = F.lead("ingested_at").over(Window.partitionBy("customer").orderBy("ingested_at"))
-    periods = entries.withColumn("valid_to", following)
+    following = F.lead("ingested_at").over(Window.partitionBy("user_id").orderBy("ingested_at"))
+    # A row that its own copy follows would be valid for no time at all.
+    periods = entries.withColumn("valid_to", following).where("valid_to IS NULL OR valid_to > ingested_at")
     cleaned = clean_versions(periods, "valid_to")
     return fill_defaults(cleaned, SILVER_DEFAULTS).select(
         *SILVER_COLUMNS, F.col("ingested_at").alias("valid_from"), "valid_to"

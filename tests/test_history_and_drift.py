@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -33,6 +34,31 @@ def test_gold_history_equals_gold_rebuilt_for_every_date(spark, request, folder)
     assert all(got[last, *k] == pytest.approx(gold[k]) for k in gold)
 
 
+def test_version_history_with_copies_and_missing_values(spark, workdir):
+    t = dt.datetime
+    rest = (30, 10.0, "NY")
+    rows = [
+        (1, *rest, None, "Books", 4, t(2026, 1, 1, 9)),
+        (1, *rest, t(2025, 6, 1), "Books", 4, t(2026, 1, 1, 9, 30)),
+        (1, *rest, t(2025, 5, 1), "Books", 4, t(2026, 1, 2, 9)),  # older than what landed before
+        (1, *rest, t(2025, 6, 1), "Books", 4, t(2026, 1, 3, 9)),  # as new
+        (None, *rest, t(2025, 1, 1), None, None, t(2026, 1, 1, 9)),
+        (None, *rest, t(2025, 2, 1), "Toys", 1, t(2026, 1, 5, 9)),
+        (2, None, None, None, None, None, None, t(2026, 1, 1, 9)),
+    ]
+    landed = spark.createDataFrame(rows + rows[1:] + rows[4:], customers.LANDING_SCHEMA)
+    landed.write.parquet(os.path.join(workdir, "customer_landing.parquet"))
+    got = customers.customer_version_history(spark, workdir).select("user_id", "valid_from", "valid_to").collect()
+    assert_same_rows(got, [
+        (1, t(2026, 1, 1, 9), t(2026, 1, 1, 9, 30)),
+        (1, t(2026, 1, 1, 9, 30), t(2026, 1, 3, 9)),
+        (1, t(2026, 1, 3, 9), None),
+        (None, t(2026, 1, 1, 9), t(2026, 1, 5, 9)),
+        (None, t(2026, 1, 5, 9), None),
+        (2, t(2026, 1, 1, 9), None),
+    ])
+
+
 def test_monthly_retraining_keeps_earlier_runs(spark, small_tables, workdir):
     runs = os.path.join(workdir, "runs")
     first = history.income_retraining_history(spark, small_tables, runs_path=runs).collect()

@@ -49,3 +49,9 @@ def test_scan_prunes_columns(spark, small_tables):
     plan = _plan(customers.duplicate_user_versions(spark, small_tables))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "income" not in scan and "city" not in scan
+
+
+def test_version_history_shuffles_whole_rows_twice(spark, small_tables):
+    lines = _plan(customers.customer_version_history(spark, small_tables)).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
+    assert sum("income" in below for below in shuffled) == 2
