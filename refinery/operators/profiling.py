landing_column_profile: count each column's values on their own

Symptom: On 26 million landing rows (700 MB) and two cores with 1.8 GB of heap, the profile spilled 1134 MB to disk.
Evidence: One aggregate held the distinct values of all eight columns in every task, each as a row of all columns and counters; tasks reached 889 MB of execution memory and spilled before and after the shuffle.
Fix: Each column is read alone and grouped by its values, which yields rows, nulls and distinct values together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 591 -> 348 s, shuffle 0.62 -> 0.58 GB, spill 0.61 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 45 -> 8 s, peak JVM execution memory of a task 885 -> 268 MB; at 6 GB of input CPU 2505 -> 1114 s, shuffle 3.59 -> 3.42 GB, spill 3.83 -> 0.00 GB, read 3.84 -> 3.85 GB, longest task 55 -> 9 s, peak JVM execution memory of a task 1192 -> 604 MB; with hot keys, at 1 GB of input CPU 526 -> 260 s, shuffle 0.62 -> 0.58 GB, spill 0.61 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 39 -> 5 s, peak JVM execution memory of a task 885 -> 268 MB.

@@ -7,6 +7,7 @@ repeated deliveries, late versions and per-segment reach.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,26 +16,25 @@ from pyspark.sql import functions as F
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: total rows, nulls and distinct non-null values.
 
-    All columns are profiled in one aggregate.  Spark rewrites the several
-    distinct counts into one expand-and-aggregate plan that removes repeated
-    values on the map side before the shuffle.  Values are compared exactly
-    (strings by code point, doubles by value, timestamps to the microsecond).
+    Each column is grouped by its values on its own, so a task holds one
+    column's values at a time, not those of all columns, and reads only that
+    column from a columnar file.  Repeated values are counted together before
+    the shuffle.  Values are compared exactly (strings by code point, doubles
+    by value, timestamps to the microsecond).
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("_rows").alias("total_rows"),
-            (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-            F.col(f"_d{i}").alias("distinct_values"),
+    rows = F.col("rows")
+    profiles = [
+        df.groupBy(F.col(c).alias("value"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(
+            F.coalesce(F.sum(rows), F.lit(0)).alias("total_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), rows)), F.lit(0)).alias("null_count"),
+            F.count("value").alias("distinct_values"),
         )
-        for i, c in enumerate(df.columns)
+        .select(F.lit(c).alias("column_name"), "*")
+        for c in df.columns
     ]
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def versions_per_key(df: DataFrame, key: str, arrival: str, event: str) -> DataFrame:

@@ -209,6 +209,15 @@ def test_column_profile_counts(spark):
     assert got == {"x": (4, 1, 2), "s": (4, 1, 2)}
 
 
+def test_column_profile_of_odd_numbers_and_no_rows(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(0.0, ""), (-0.0, " "), (nan, None), (nan, None), (None, None)], "d double, s string")
+    expected = {("d", 5, 1, 2), ("s", 5, 3, 2)}
+    assert {tuple(r) for r in profiling.column_profile(df).collect()} == expected
+    none = profiling.column_profile(df.where("false")).collect()
+    assert {tuple(r) for r in none} == {("d", 0, 0, 0), ("s", 0, 0, 0)}
+
+
 @pytest.mark.parametrize("num_files", [1, 3])
 def test_clustered_rewrite_disjoint_ranges(spark, workdir, num_files):
     cities = ["NY", "LA", "Chicago", "Houston", "Phoenix", "ny", None]

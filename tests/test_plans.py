@@ -55,3 +55,10 @@ def test_version_history_shuffles_whole_rows_twice(spark, small_tables):
     lines = _plan(customers.customer_version_history(spark, small_tables)).splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning" in line]
     assert sum("income" in below for below in shuffled) == 2
+
+
+def test_column_profile_holds_one_column_at_a_time(spark, small_tables):
+    plan = _plan(customers.landing_column_profile(spark, small_tables))
+    assert "Expand" not in plan
+    scans = re.findall(r"ReadSchema: struct<(.*?)>", plan)
+    assert len(scans) == 8 and not any("," in columns for columns in scans)
