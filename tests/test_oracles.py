@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import random
+
+import pyarrow.parquet as pq
 import pytest
 from conftest import assert_same_rows, oracle
 
@@ -70,3 +74,25 @@ def test_matches_equivalent_sql_on_odd_rows(spark, odd_tables, job, sql):
 def test_daily_upserts_match_silver(spark, small_tables):
     got = customers.silver_upsert_batches(spark, small_tables).collect()
     assert_same_rows(got, oracle(small_tables, customers.SILVER_CUSTOMERS_SQL))
+
+
+def _write_transfers(spark, folder, rows):
+    """Made-up transfers of (step, amount, sender, receiver), as the table that the jobs read."""
+    filled = [(step, "TRANSFER", amount, sender, 0.0, 0.0, to, 0.0, 0.0, 0, 0) for step, amount, sender, to in rows]
+    table = spark.createDataFrame(filled, transactions.TRANSFERS_SCHEMA).toArrow()
+    pq.write_table(table, os.path.join(folder, "money_transfers.parquet"))
+
+
+def test_recent_activity_with_senders_who_repeat(spark, workdir):
+    rnd = random.Random(5)
+    amounts, receivers = (1.5, 20.0, 0.0, None, float("nan")), ("M1", "M2", "M2", "C3", None)
+    rows = [(rnd.randint(1, 150), rnd.choice(amounts), f"C{rnd.randint(1, 9)}", rnd.choice(receivers)) for _ in range(600)]
+    _write_transfers(spark, workdir, rows + rows[:50])
+    got = transactions.receiver_recent_activity(spark, workdir).collect()
+    assert_same_rows(got, oracle(workdir, transactions.RECEIVER_RECENT_ACTIVITY_SQL))
+
+
+def test_recent_activity_takes_unknown_senders_for_one(spark, workdir):
+    _write_transfers(spark, workdir, [(1, 1.0, None, "M1"), (1, 1.0, None, "M1"), (2, 1.0, None, "M1"), (3, 1.0, "C1", "M1")])
+    got = transactions.receiver_recent_activity(spark, workdir).select("step", "prior_transfers", "prior_senders").collect()
+    assert_same_rows(got, [(1, 0, 0), (1, 0, 0), (2, 2, 1), (3, 3, 1)])

@@ -62,3 +62,9 @@ def test_column_profile_holds_one_column_at_a_time(spark, small_tables):
     assert "Expand" not in plan
     scans = re.findall(r"ReadSchema: struct<(.*?)>", plan)
     assert len(scans) == 8 and not any("," in columns for columns in scans)
+
+
+def test_recent_activity_shuffles_four_times_before_its_join(spark, small_tables):
+    plan = _plan(transactions.receiver_recent_activity(spark, small_tables))
+    figures = plan[plan.index("Join"):].split("BroadcastExchange")[1]
+    assert figures.count("Exchange hashpartitioning") == 4
